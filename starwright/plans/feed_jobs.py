@@ -12,8 +12,8 @@ from starwright.operators import cleaning, profiling
 from starwright.operators.dimensions import customer_first_rows, first_row_per_key
 from starwright.operators.measures import attach_total
 from starwright.operators.quality import side_by_side
-from starwright.plans.star import DerivedStar
-from starwright.schema import BUSINESS, INDIVIDUAL
+from starwright.plans.star import CLEAN_FEED_SQL, DerivedStar, money_sql, trim_sql, with_star
+from starwright.schema import BUSINESS, INDIVIDUAL, SALES_FEED_COLUMNS, SALES_FIELDS
 from starwright.sources.feeds import read_table
 
 
@@ -254,3 +254,174 @@ def duplicate_verdict(spark: SparkSession, tables_dir: str, year: int = 2023) ->
     err = forecast_cell_error(spark, tables_dir, year).select("scenario", "mape_percent")
     return (counts.join(vs, "scenario").join(err, "scenario", "left")
             .select("scenario", "rows", "revenue", "ratio", "mape_percent"))
+
+
+# --- Reference SQL (DuckDB, over views named after the feeds) ----------------------------------
+
+_RAW = ", ".join(SALES_FEED_COLUMNS)
+_FIELDS = ", ".join(SALES_FIELDS)
+_DTYPES = {"batch_id": "bigint", "line_no": "bigint", "loaded_at": "timestamp",
+           "product_key": "bigint", "customer_key": "bigint", "quantity": "bigint",
+           "net_price": "double"}
+
+
+def _dtype(col: str) -> str:
+    return _DTYPES.get(col, "string")
+
+
+#: Every column with outer whitespace stripped from the text columns.
+TRIM_TEXT_COLUMNS_SQL = "SELECT " + ", ".join(
+    trim_sql(c) + f" AS {c}" if _dtype(c) == "string" else c for c in SALES_FEED_COLUMNS
+) + " FROM sales_feed"
+
+#: The largest first part of the trimmed dates, and the rows looked at.
+DATE_ORDER_GUARD_SQL = (f"SELECT max(split_part({trim_sql('order_date')}, '/', 1)::INTEGER) AS max_first_part, "
+                        "count(*) AS rows_checked FROM sales_feed")
+
+PARSE_ORDER_DATE_SQL = f"SELECT batch_id, line_no, OrderDate FROM ({CLEAN_FEED_SQL})"
+
+DROP_REDUNDANT_COLUMN_SQL = f"""
+SELECT count(*) FILTER (WHERE NOT coalesce({trim_sql('color')} = {trim_sql('subcategory')}, false)) = 0 AS identical,
+       count(*) FILTER (WHERE NOT coalesce({trim_sql('color')} = {trim_sql('subcategory')}, false)) AS differing_rows,
+       count(*) AS rows
+FROM sales_feed"""
+
+DERIVE_SALES_AMOUNT_SQL = f"SELECT batch_id, line_no, Quantity, NetPrice, SalesAmount FROM ({CLEAN_FEED_SQL})"
+
+CLASSIFY_CUSTOMER_TYPE_SQL = f"""
+WITH firsts AS (
+  SELECT CustomerKey, CustomerType FROM (
+    SELECT *, row_number() OVER (PARTITION BY CustomerKey ORDER BY loaded_at, batch_id, line_no) AS rn
+    FROM ({CLEAN_FEED_SQL})) WHERE rn = 1)
+SELECT CustomerKey, CustomerType,
+       (SELECT count(*) FROM firsts WHERE CustomerType = 'Business Account') AS business_customers,
+       (SELECT count(*) FROM firsts WHERE CustomerType = 'Individual') AS individual_customers
+FROM firsts"""
+
+CONTEXTUAL_NULL_FILL_SQL = with_star("SELECT CustomerKey, Education, Occupation, CustomerName FROM dim_customer")
+
+CUSTOMER_LABEL_SQL = with_star("SELECT CustomerKey, CustomerLabel FROM dim_customer")
+
+PRESENCE_FLAG_SQL = "SELECT batch_id, line_no, name IS NOT NULL AS has_name FROM sales_feed"
+
+YEAR_FROM_DATE_TEXT_SQL = (f"SELECT batch_id, line_no, split_part({trim_sql('order_date')}, '/', -1)::INTEGER AS year "
+                           "FROM sales_feed")
+
+ISO_DATE_COLUMNS_SQL = with_star("SELECT SalesKey, strftime(OrderDate, '%Y-%m-%d') AS OrderDate FROM fact_sales")
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"round_even(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*), 1) AS percent FROM sales_feed"
+    for c in SALES_FEED_COLUMNS)
+
+DISTINCT_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values, '{_dtype(c)}' AS dtype FROM sales_feed"
+    for c in SALES_FEED_COLUMNS)
+
+FEED_PROFILE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{_dtype(c)}' AS dtype, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"round_even(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*), 1) AS null_percent, "
+    f"count(DISTINCT {c}) AS distinct_values FROM sales_feed" for c in SALES_FEED_COLUMNS)
+
+COLUMN_MATCH_RATE_SQL = """
+SELECT count(*) FILTER (WHERE color = subcategory) AS same, count(*) AS total,
+       round_even(100.0 * count(*) FILTER (WHERE color = subcategory) / count(*), 2) AS percent
+FROM sales_feed"""
+
+VALUE_DOMAIN_SQL = """
+SELECT row_number() OVER (ORDER BY value NULLS LAST)::INTEGER AS position, value
+FROM (SELECT DISTINCT color AS value FROM sales_feed)"""
+
+ENTITY_NULL_COUNTS_SQL = """
+SELECT customer_key, count(*) AS rows, count(name) AS rows_with_name, count(*) - count(name) AS rows_without_name
+FROM sales_feed GROUP BY customer_key"""
+
+NULL_PATTERN_SQL = f"""
+SELECT count(*) AS customers, count(*) FILTER (WHERE rows_without_name = 0) AS always_named,
+       count(*) FILTER (WHERE rows_with_name = 0) AS never_named,
+       count(*) FILTER (WHERE rows_with_name > 0 AND rows_without_name > 0) AS mixed
+FROM ({ENTITY_NULL_COUNTS_SQL})"""
+
+SEGMENT_SUMMARY_SQL = f"""
+WITH seg AS (
+  SELECT name IS NOT NULL AS has_name, count(DISTINCT customer_key) AS customers, count(*) AS records,
+         sum((quantity * {money_sql('net_price')})::DECIMAL(18,4)) AS revenue
+  FROM sales_feed GROUP BY 1)
+SELECT has_name, customers, records, revenue,
+       round_even(100.0 * customers / sum(customers) OVER (), 1) AS customers_pct,
+       round_even(100.0 * records / sum(records) OVER (), 1) AS records_pct,
+       round_even(100.0 * revenue::DOUBLE / sum(revenue) OVER ()::DOUBLE, 1) AS revenue_pct
+FROM seg"""
+
+REVENUE_PER_CUSTOMER_SQL = f"""
+SELECT has_name, round_even(revenue / customers, 0)::BIGINT AS revenue_per_customer
+FROM ({SEGMENT_SUMMARY_SQL})"""
+
+COLLAPSE_ENTITY_SQL = """
+SELECT customer_key,
+       arg_min(customer_code, (loaded_at, batch_id, line_no)) FILTER (WHERE customer_code IS NOT NULL) AS customer_code,
+       arg_min(name, (loaded_at, batch_id, line_no)) FILTER (WHERE name IS NOT NULL) AS name,
+       count(name) > 0 AS has_name
+FROM sales_feed GROUP BY customer_key"""
+
+SEGMENT_KEY_RANGE_SQL = f"""
+SELECT has_name, count(*) AS customers, min(customer_key) AS min_key, max(customer_key) AS max_key
+FROM ({COLLAPSE_ENTITY_SQL}) GROUP BY has_name"""
+
+SEGMENT_SAMPLES_SQL = f"""
+SELECT has_name, position, customer_key, customer_code FROM (
+  SELECT has_name, row_number() OVER (PARTITION BY has_name ORDER BY customer_key)::INTEGER AS position,
+         customer_key, customer_code FROM ({COLLAPSE_ENTITY_SQL}))
+WHERE position <= 8"""
+
+_COPIES = f"SELECT {_FIELDS}, count(*) AS copies FROM sales_feed GROUP BY ALL"
+
+DUPLICATE_SUMMARY_SQL = f"""
+SELECT sum(copies)::BIGINT AS total_rows, count(*) AS distinct_rows,
+       (sum(copies) - count(*))::BIGINT AS duplicate_rows,
+       round_even(100.0 * (sum(copies) - count(*)) / sum(copies), 1) AS duplicate_pct
+FROM ({_COPIES})"""
+
+MULTIPLICITY_HISTOGRAM_SQL = f"""
+SELECT copies, count(*) AS rows FROM ({_COPIES}) GROUP BY copies ORDER BY copies LIMIT 10"""
+
+TOP_REPEATED_ROWS_SQL = f"""
+SELECT row_number() OVER (ORDER BY copies DESC, {", ".join(f"{c} ASC NULLS FIRST" for c in SALES_FIELDS)})::INTEGER AS rank,
+       copies, {_FIELDS}
+FROM ({_COPIES})
+ORDER BY rank LIMIT 5"""
+
+DEDUP_IMPACT_SQL = f"""
+SELECT split_part({trim_sql('order_date')}, '/', -1)::INTEGER AS year,
+       sum((quantity * {money_sql('net_price')})::DECIMAL(18,4) * copies) AS revenue_kept,
+       sum((quantity * {money_sql('net_price')})::DECIMAL(18,4)) AS revenue_dedup
+FROM ({_COPIES}) GROUP BY 1"""
+
+DEDUP_VS_FORECAST_SQL = f"""
+WITH fc AS (SELECT sum(forecast) AS forecast FROM forecast_feed WHERE year = 2023),
+     rev AS (SELECT coalesce(sum(revenue_kept), 0) AS keep, coalesce(sum(revenue_dedup), 0) AS dedup
+             FROM ({DEDUP_IMPACT_SQL}) WHERE year = 2023)
+SELECT 'keep' AS scenario, keep AS revenue, forecast,
+       CASE WHEN forecast <> 0 THEN round_even(keep::DOUBLE / forecast, 2) END AS ratio FROM rev, fc
+UNION ALL
+SELECT 'dedup', dedup, forecast, CASE WHEN forecast <> 0 THEN round_even(dedup::DOUBLE / forecast, 2) END FROM rev, fc"""
+
+FORECAST_COVERAGE_SQL = """
+SELECT count(*) AS rows, list_sort(list_distinct(list(year))) AS years,
+       count(DISTINCT country_region) AS countries, count(DISTINCT brand) AS brands, sum(forecast) AS total
+FROM forecast_feed"""
+
+PREVIEW_ROWS_SQL = f"SELECT {_RAW} FROM sales_feed ORDER BY loaded_at, batch_id, line_no LIMIT 5"
+
+DATE_COVERAGE_SQL = with_star("""
+SELECT (SELECT min(OrderDate) FROM clean) AS first_sale, (SELECT max(OrderDate) FROM clean) AS last_sale,
+       (SELECT count(DISTINCT OrderDate) FROM clean) AS days_with_sales,
+       (SELECT count(*) FROM dim_date) AS calendar_days""")
+
+AMBIGUOUS_NAMES_SQL = with_star("""
+SELECT Name AS name, count(*) AS customers FROM first_customer WHERE Name IS NOT NULL
+GROUP BY Name HAVING count(*) > 1""")
+
+AMBIGUOUS_CITIES_SQL = with_star("""
+SELECT City AS city, count(*) AS places FROM (SELECT DISTINCT City, State, CountryRegion FROM dim_geography)
+GROUP BY City HAVING count(*) > 1""")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators import reports
 from starwright.operators.measures import MEASURES, Slicers, evaluate
-from starwright.plans.star import DerivedStar, Star
+from starwright.plans.star import DerivedStar, Star, with_more_ctes
 
 
 def _star(spark: SparkSession, tables_dir: str) -> DerivedStar:
@@ -204,3 +204,150 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str,
         out = out.unionByName(p)
     return out
 
+
+
+# --- Reference SQL (DuckDB, over views named after the feeds) ----------------------------------
+
+_LINES = """
+lines AS (
+  SELECT f.*, d.Year, d.Quarter, d.MonthNumber, d.MonthShort, g.CountryRegion, g.State, p.Brand, p.Category
+  FROM fact_sales f JOIN dim_date d ON f.OrderDate = d.Date
+  JOIN dim_geography g ON f.GeographyKey = g.GeographyKey JOIN dim_product p ON f.ProductKey = p.ProductKey),
+py_lines AS (
+  SELECT f.SalesAmount, d.Year, d.MonthNumber, g.CountryRegion
+  FROM fact_sales f JOIN dim_date d ON (f.OrderDate + INTERVAL 1 YEAR)::DATE = d.Date
+  JOIN dim_geography g ON f.GeographyKey = g.GeographyKey)"""
+
+SLICE_FACTS_SQL = with_more_ctes(_LINES + """
+SELECT 'sales' AS fact, count(*) AS rows, sum(SalesAmount) AS amount, true AS forecast_valid FROM lines
+UNION ALL SELECT 'forecast', count(*), sum(ForecastAmount), true FROM fact_forecast""")
+
+DRILL_ACROSS_SQL = with_more_ctes(_LINES + """,
+s AS (SELECT Year, CountryRegion, Brand, sum(SalesAmount) AS actual FROM lines GROUP BY ALL),
+f AS (SELECT Year, CountryRegion, Brand, sum(ForecastAmount) AS forecast FROM fact_forecast GROUP BY ALL)
+SELECT coalesce(s.Year, f.Year) AS Year, coalesce(s.CountryRegion, f.CountryRegion) AS CountryRegion,
+       coalesce(s.Brand, f.Brand) AS Brand, coalesce(s.actual, 0) AS actual, f.forecast
+FROM s FULL OUTER JOIN f ON s.Year = f.Year AND s.CountryRegion = f.CountryRegion AND s.Brand = f.Brand""")
+
+SALES_MEASURES_BY_YEAR_BRAND_SQL = with_more_ctes(_LINES + """
+SELECT Year, Brand, sum(SalesAmount) AS total_sales, sum(Quantity)::BIGINT AS total_quantity,
+       count(*) AS order_lines, count(DISTINCT CustomerKey) AS distinct_customers
+FROM lines GROUP BY ALL""")
+
+SALES_PRIOR_YEAR_BY_MONTH_SQL = with_more_ctes(_LINES + """,
+cur AS (SELECT Year, MonthNumber, sum(SalesAmount) AS total_sales FROM lines GROUP BY ALL),
+py AS (SELECT Year, MonthNumber, sum(SalesAmount) AS sales_py FROM py_lines GROUP BY ALL),
+frame AS (SELECT DISTINCT Year, MonthNumber FROM dim_date)
+SELECT m.Year, m.MonthNumber, c.total_sales, p.sales_py, coalesce(c.total_sales, 0) - p.sales_py AS sales_yoy,
+       CASE WHEN p.sales_py <> 0 THEN (coalesce(c.total_sales, 0) - p.sales_py)::DOUBLE / p.sales_py::DOUBLE END AS sales_yoy_pct
+FROM frame m LEFT JOIN cur c USING (Year, MonthNumber) LEFT JOIN py p USING (Year, MonthNumber)""")
+
+SALES_YOY_BY_COUNTRY_SQL = with_more_ctes(_LINES + """,
+cur AS (SELECT Year, CountryRegion, sum(SalesAmount) AS total_sales FROM lines GROUP BY ALL),
+py AS (SELECT Year, CountryRegion, sum(SalesAmount) AS sales_py FROM py_lines GROUP BY ALL),
+frame AS (SELECT y.Year, c.CountryRegion FROM dim_year y, (SELECT DISTINCT CountryRegion FROM dim_country) c)
+SELECT m.Year, m.CountryRegion, c.total_sales, p.sales_py, coalesce(c.total_sales, 0) - p.sales_py AS sales_yoy,
+       CASE WHEN p.sales_py <> 0 THEN (coalesce(c.total_sales, 0) - p.sales_py)::DOUBLE / p.sales_py::DOUBLE END AS sales_yoy_pct
+FROM frame m LEFT JOIN cur c USING (Year, CountryRegion) LEFT JOIN py p USING (Year, CountryRegion)""")
+
+SALES_PCT_OF_TOTAL_SQL = with_more_ctes(_LINES + """
+SELECT Year, ProductKey, sales, sales::DOUBLE / (sum(sales) OVER (PARTITION BY Year))::DOUBLE AS share
+FROM (SELECT Year, ProductKey, sum(SalesAmount) AS sales FROM lines GROUP BY Year, ProductKey)""")
+
+FORECAST_VARIANCE_SQL = with_more_ctes(_LINES + """,
+s AS (SELECT Year, CountryRegion, Brand, sum(SalesAmount) AS actual FROM lines GROUP BY ALL),
+f AS (SELECT Year, CountryRegion, Brand, sum(ForecastAmount) AS forecast FROM fact_forecast GROUP BY ALL)
+SELECT coalesce(s.Year, f.Year) AS Year, coalesce(s.CountryRegion, f.CountryRegion) AS CountryRegion,
+       coalesce(s.Brand, f.Brand) AS Brand, coalesce(s.actual, 0) AS total_sales, f.forecast AS total_forecast,
+       coalesce(s.actual, 0) - f.forecast AS forecast_variance,
+       CASE WHEN f.forecast <> 0 THEN (coalesce(s.actual, 0) - f.forecast)::DOUBLE / f.forecast::DOUBLE END AS forecast_variance_pct
+FROM s FULL OUTER JOIN f ON s.Year = f.Year AND s.CountryRegion = f.CountryRegion AND s.Brand = f.Brand""")
+
+DISTINCT_CUSTOMERS_ROLLUP_SQL = with_more_ctes(_LINES + """
+SELECT Year, Quarter, count(DISTINCT CustomerKey) AS customers FROM lines GROUP BY ROLLUP (Year, Quarter)""")
+
+KPI_SUMMARY_SQL = with_more_ctes(_LINES + """,
+cur AS (SELECT sum(SalesAmount) AS total_sales, sum(Quantity)::BIGINT AS total_quantity, count(*) AS order_lines,
+               count(DISTINCT CustomerKey) AS distinct_customers FROM lines WHERE Year = 2023),
+py AS (SELECT sum(SalesAmount) AS sales_py FROM py_lines WHERE Year = 2023),
+fc AS (SELECT sum(ForecastAmount) AS total_forecast FROM fact_forecast WHERE Year = 2023)
+SELECT total_sales, total_quantity, order_lines, distinct_customers, sales_py,
+       CASE WHEN sales_py <> 0 THEN (coalesce(total_sales, 0) - sales_py)::DOUBLE / sales_py::DOUBLE END AS sales_yoy_pct,
+       total_forecast, coalesce(total_sales, 0) - total_forecast AS forecast_variance,
+       CASE WHEN total_forecast <> 0 THEN (coalesce(total_sales, 0) - total_forecast)::DOUBLE / total_forecast::DOUBLE END AS forecast_variance_pct
+FROM cur, py, fc""")
+
+MONTHLY_TREND_SQL = with_more_ctes(_LINES + """
+SELECT MonthNumber, Year, MonthShort AS month_short, sum(SalesAmount) AS sales FROM lines GROUP BY ALL""")
+
+BRAND_VS_FORECAST_SQL = with_more_ctes(_LINES + """,
+s AS (SELECT Brand, sum(SalesAmount) AS actual FROM lines WHERE Year = 2023 GROUP BY ALL),
+f AS (SELECT Brand, sum(ForecastAmount) AS forecast FROM fact_forecast WHERE Year = 2023 GROUP BY ALL)
+SELECT b.Brand, coalesce(s.actual, 0) AS actual, f.forecast, coalesce(s.actual, 0) - f.forecast AS variance,
+       CASE WHEN f.forecast <> 0 THEN (coalesce(s.actual, 0) - f.forecast)::DOUBLE / f.forecast::DOUBLE END AS variance_pct
+FROM dim_brand b LEFT JOIN s USING (Brand) LEFT JOIN f USING (Brand)""")
+
+COUNTRY_VS_FORECAST_SQL = with_more_ctes(_LINES + """,
+s AS (SELECT CountryRegion, sum(SalesAmount) AS actual FROM lines WHERE Year = 2023 GROUP BY ALL),
+f AS (SELECT CountryRegion, sum(ForecastAmount) AS forecast FROM fact_forecast WHERE Year = 2023 GROUP BY ALL)
+SELECT c.CountryRegion, coalesce(s.actual, 0) AS actual, f.forecast, coalesce(s.actual, 0) - f.forecast AS variance,
+       CASE WHEN f.forecast <> 0 THEN (coalesce(s.actual, 0) - f.forecast)::DOUBLE / f.forecast::DOUBLE END AS variance_pct
+FROM (SELECT DISTINCT CountryRegion FROM dim_country) c LEFT JOIN s USING (CountryRegion) LEFT JOIN f USING (CountryRegion)""")
+
+TOP_PRODUCTS_SQL = with_more_ctes(_LINES + """,
+ps AS (SELECT ProductKey, sum(SalesAmount) AS sales FROM lines WHERE Year = 2023 GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY sales DESC, ProductKey)::INTEGER AS rank, ps.ProductKey, p.ProductName, sales,
+       sales::DOUBLE / (SELECT sum(sales) FROM ps)::DOUBLE AS share
+FROM ps JOIN dim_product p USING (ProductKey) ORDER BY rank LIMIT 10""")
+
+CUSTOMER_QUARTER_MATRIX_SQL = with_more_ctes(_LINES + """,
+top AS (SELECT CustomerKey FROM lines WHERE Year = 2023 GROUP BY CustomerKey
+        ORDER BY sum(SalesAmount) DESC, CustomerKey LIMIT 10),
+r AS (SELECT CustomerKey, Quarter, Category, sum(SalesAmount) AS sales, GROUPING(CustomerKey, Quarter, Category) AS gid
+      FROM lines WHERE Year = 2023 AND CustomerKey IN (SELECT CustomerKey FROM top)
+      GROUP BY ROLLUP (CustomerKey, Quarter, Category))
+SELECT r.CustomerKey, c.CustomerLabel, CASE gid WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS level,
+       r.Quarter, r.Category, r.sales
+FROM r JOIN dim_customer c USING (CustomerKey) WHERE gid < 4""")
+
+REVENUE_CONCENTRATION_SQL = with_more_ctes(_LINES + """,
+pc AS (SELECT CustomerKey, sum(SalesAmount) AS sales FROM lines WHERE Year = 2023 GROUP BY ALL),
+t AS (SELECT sum(sales) AS total FROM pc),
+b AS (SELECT sum(sales) AS biz FROM pc JOIN dim_customer USING (CustomerKey) WHERE CustomerType = 'Business Account'),
+top AS (SELECT sum(sales) AS top FROM (SELECT sales FROM pc ORDER BY sales DESC, CustomerKey LIMIT 10))
+SELECT total AS total_sales, coalesce(biz, 0)::DOUBLE / total::DOUBLE AS business_share,
+       coalesce(top, 0)::DOUBLE / total::DOUBLE AS top_n_share FROM t, b, top""")
+
+PURCHASE_SEASONALITY_SQL = with_more_ctes(_LINES + """,
+q AS (SELECT CustomerKey, Year, Quarter, sum(SalesAmount) AS s FROM lines GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY CustomerKey, Year ORDER BY s DESC) AS rn FROM q)
+SELECT r.CustomerKey, r.Year, c.CustomerType, sum(s) AS sales,
+       (sum(s) FILTER (WHERE rn <= 2))::DOUBLE / sum(s)::DOUBLE AS top2_share
+FROM ranked r JOIN dim_customer c USING (CustomerKey) GROUP BY ALL HAVING sum(s) > 0""")
+
+COLOR_FAMILY_SALES_SQL = with_more_ctes(_LINES + """,
+prod AS (SELECT ProductKey,
+                CASE WHEN contains(ProductName, ' ') THEN regexp_extract(ProductName, '(?s)^(.*) [^ ]*$', 1) ELSE ProductName END AS product_line,
+                CASE WHEN contains(ProductName, ' ') THEN split_part(ProductName, ' ', -1) END AS colour
+         FROM dim_product),
+ps AS (SELECT ProductKey, sum(SalesAmount) AS sales FROM fact_sales GROUP BY ALL)
+SELECT product_line, count(*) AS products, count(DISTINCT colour) AS colours, coalesce(sum(sales), 0) AS sales
+FROM prod LEFT JOIN ps USING (ProductKey) GROUP BY product_line""")
+
+FORECAST_CELL_ERROR_SQL = with_more_ctes(_LINES + """,
+cells AS (SELECT * FROM fact_forecast WHERE Year = 2023 AND ForecastAmount > 0),
+dedup AS (SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY ProductKey, ProductName, Brand, Category, Subcategory, CustomerKey, CustomerCode, Name,
+                   Education, Occupation, City, State, CountryRegion, Continent, OrderDate, Quantity, NetPrice
+      ORDER BY loaded_at, batch_id, line_no) AS rn FROM clean) WHERE rn = 1),
+dedup_lines AS (SELECT d.SalesAmount, year(d.OrderDate) AS Year, g.CountryRegion, p.Brand FROM dedup d
+  JOIN dim_geography g ON d.City = g.City AND d.State = g.State AND d.CountryRegion = g.CountryRegion
+  JOIN dim_product p ON d.ProductKey = p.ProductKey),
+keep AS (SELECT Year, CountryRegion, Brand, sum(SalesAmount) AS actual FROM lines GROUP BY ALL),
+dd AS (SELECT Year, CountryRegion, Brand, sum(SalesAmount) AS actual FROM dedup_lines GROUP BY ALL)
+SELECT 'keep' AS scenario, count(*) AS cells,
+       100.0 * avg(abs(coalesce(k.actual, 0) - c.ForecastAmount)::DOUBLE / c.ForecastAmount::DOUBLE) AS mape_percent
+FROM cells c LEFT JOIN keep k USING (Year, CountryRegion, Brand)
+UNION ALL
+SELECT 'dedup', count(*), 100.0 * avg(abs(coalesce(k.actual, 0) - c.ForecastAmount)::DOUBLE / c.ForecastAmount::DOUBLE)
+FROM cells c LEFT JOIN dd k USING (Year, CountryRegion, Brand)""")

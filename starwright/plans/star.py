@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.operators import dimensions as dims
 from starwright.operators import facts
 from starwright.operators.cleaning import FeedChecks, clean_sales
+from starwright.functions.text import whitespace_class
 from starwright.schema import STAR_COLUMNS, STAR_TABLES
 from starwright.session import materialize
 from starwright.sources.feeds import read_feeds
@@ -119,3 +120,100 @@ class StoredStar(Star):
         self.location = location
         for name in STAR_TABLES:
             setattr(self, name, spark.read.parquet(f"{location}/{name}"))
+
+
+# --- Reference SQL ------------------------------------------------------------------------------
+# DuckDB statements over the feeds (views sales_feed, forecast_feed, feed_batches) that state what
+# the star holds; the tests compare the Spark jobs with them.
+
+def trim_sql(col: str) -> str:
+    """DuckDB expression stripping outer whitespace of every kind from ``col``."""
+    ws = whitespace_class()
+    return f"regexp_replace({col}, '^{ws}+|{ws}+$', '', 'g')"
+
+
+def money_sql(col: str) -> str:
+    return f"round_even({col}::DECIMAL(38,18), 4)::DECIMAL(18,4)"
+
+
+#: The cleaned feed: trimmed text, month-first dates, 4-place money, customer type.
+CLEAN_FEED_SQL = f"""
+SELECT batch_id, line_no, loaded_at,
+       product_key AS ProductKey, {trim_sql('product_name')} AS ProductName,
+       {trim_sql('brand')} AS Brand, {trim_sql('category')} AS Category,
+       {trim_sql('subcategory')} AS Subcategory, customer_key AS CustomerKey,
+       {trim_sql('customer_code')} AS CustomerCode, {trim_sql('name')} AS Name,
+       {trim_sql('education')} AS Education, {trim_sql('occupation')} AS Occupation,
+       {trim_sql('city')} AS City, {trim_sql('state')} AS State,
+       {trim_sql('country_region')} AS CountryRegion, {trim_sql('continent')} AS Continent,
+       strptime({trim_sql('order_date')}, '%m/%d/%Y')::DATE AS OrderDate,
+       quantity::INTEGER AS Quantity, {money_sql('net_price')} AS NetPrice,
+       (quantity::INTEGER * {money_sql('net_price')})::DECIMAL(18,4) AS SalesAmount,
+       CASE WHEN regexp_full_match({trim_sql('customer_code')}, '[Cc][Ss]\\p{{Nd}}+') THEN 'Business Account'
+            WHEN customer_code IS NOT NULL THEN 'Individual' END AS CustomerType
+FROM sales_feed
+"""
+
+#: Common table expressions building every star table from the feeds.
+STAR_CTES_SQL = f"""
+clean AS ({CLEAN_FEED_SQL}),
+dim_product AS (
+  SELECT ProductKey, ProductName, Brand, Category, Subcategory FROM (
+    SELECT *, row_number() OVER (PARTITION BY ProductKey ORDER BY loaded_at, batch_id, line_no) AS rn
+    FROM clean) WHERE rn = 1),
+dim_geography AS (
+  SELECT row_number() OVER (ORDER BY CountryRegion, State, City, Continent)::BIGINT AS GeographyKey,
+         City, State, CountryRegion, Continent
+  FROM (SELECT DISTINCT City, State, CountryRegion, Continent FROM clean)),
+first_customer AS (
+  SELECT CustomerKey, CustomerCode, Name, Education, Occupation, CustomerType FROM (
+    SELECT *, row_number() OVER (PARTITION BY CustomerKey ORDER BY loaded_at, batch_id, line_no) AS rn
+    FROM clean) WHERE rn = 1),
+name_holders AS (SELECT Name, count(*) AS holders FROM first_customer WHERE Name IS NOT NULL GROUP BY Name),
+dim_customer AS (
+  SELECT c.CustomerKey, c.CustomerCode, coalesce(c.Name, '') AS CustomerName,
+         CASE WHEN c.CustomerType = 'Business Account' THEN 'Business ' || c.CustomerCode
+              WHEN c.Name IS NULL THEN 'Unknown ' || c.CustomerCode
+              WHEN h.holders > 1 THEN c.Name || ' (' || c.CustomerCode || ')'
+              ELSE c.Name END AS CustomerLabel,
+         c.CustomerType,
+         coalesce(c.Education, CASE WHEN c.CustomerType = 'Business Account' THEN 'Not Applicable'
+                                    WHEN c.CustomerType IS NOT NULL THEN 'Unknown' END) AS Education,
+         coalesce(c.Occupation, CASE WHEN c.CustomerType = 'Business Account' THEN 'Not Applicable'
+                                     WHEN c.CustomerType IS NOT NULL THEN 'Unknown' END) AS Occupation
+  FROM first_customer c LEFT JOIN name_holders h ON c.Name = h.Name),
+dim_brand AS (SELECT DISTINCT Brand FROM clean),
+dim_country AS (SELECT DISTINCT CountryRegion, Continent FROM dim_geography),
+dim_date AS (
+  SELECT strftime(d, '%Y%m%d')::INTEGER AS DateKey, d AS Date, year(d)::INTEGER AS Year,
+         quarter(d)::INTEGER AS Quarter, 'Q' || quarter(d) AS QuarterName,
+         year(d) || '-Q' || quarter(d) AS YearQuarter, month(d)::INTEGER AS MonthNumber,
+         strftime(d, '%B') AS MonthName, strftime(d, '%b') AS MonthShort,
+         strftime(d, '%b %Y') AS MonthYear, (year(d) * 100 + month(d))::INTEGER AS MonthYearSort,
+         strftime(d, '%A') AS DayName, isodow(d)::INTEGER AS DayOfWeek, isodow(d) >= 6 AS IsWeekend
+  FROM (SELECT unnest(generate_series(make_date(year(min(OrderDate)), 1, 1),
+                                      make_date(year(max(OrderDate)), 12, 31),
+                                      INTERVAL 1 DAY))::DATE AS d FROM clean)),
+dim_year AS (SELECT DISTINCT Year FROM dim_date),
+fact_sales AS (
+  SELECT row_number() OVER (ORDER BY c.loaded_at, c.batch_id, c.line_no)::BIGINT AS SalesKey,
+         c.OrderDate, c.ProductKey, c.CustomerKey, g.GeographyKey, c.Quantity, c.NetPrice, c.SalesAmount
+  FROM clean c JOIN dim_geography g ON c.City = g.City AND c.State = g.State AND c.CountryRegion = g.CountryRegion),
+forecast_cells AS (
+  SELECT year AS Year, {trim_sql('country_region')} AS CountryRegion, {trim_sql('brand')} AS Brand,
+         sum({money_sql('forecast')})::DECIMAL(18,4) AS ForecastAmount
+  FROM forecast_feed GROUP BY ALL),
+fact_forecast AS (
+  SELECT row_number() OVER (ORDER BY Year NULLS FIRST, CountryRegion NULLS FIRST, Brand NULLS FIRST)::BIGINT AS ForecastKey,
+         Year, CountryRegion, Brand, ForecastAmount FROM forecast_cells)
+"""
+
+
+def with_star(select: str) -> str:
+    """A DuckDB statement running ``select`` over the star tables built from the feeds."""
+    return f"WITH {STAR_CTES_SQL} {select}"
+
+
+def with_more_ctes(ctes_then_select: str) -> str:
+    """Like :func:`with_star`, for a statement that starts with more common table expressions."""
+    return f"WITH {STAR_CTES_SQL}, {ctes_then_select}"

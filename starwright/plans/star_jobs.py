@@ -13,8 +13,9 @@ from starwright.operators import quality
 from starwright.operators.cleaning import clean_sales
 from starwright.operators.facts import PLACE
 from starwright.operators.joins import guarded_lookup
-from starwright.plans.star import DerivedStar, Star
-from starwright.schema import STAR_COLUMNS, STAR_TABLES
+from starwright.plans.star import CLEAN_FEED_SQL, DerivedStar, Star, with_more_ctes, with_star
+from starwright.schema import (FOREIGN_KEYS, OPTIONAL_COLUMNS, STAR_COLUMNS, STAR_TABLES,
+                               UNIQUE_KEYS)
 from starwright.session import scratch_path
 from starwright.sources import sinks
 from starwright.sources.feeds import read_feeds, read_table
@@ -186,14 +187,14 @@ def table_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 #: The example query the star is built to answer.
-REVENUE_BY_YEAR_SQL = """
+EXAMPLE_QUERY_SQL = """
 SELECT d.Year, ROUND(SUM(f.SalesAmount), 2) AS sales
 FROM fact_sales f JOIN dim_date d ON f.OrderDate = d.Date
 GROUP BY d.Year
 """
 
 
-def sql_over_star(spark: SparkSession, tables_dir: str, sql: str = REVENUE_BY_YEAR_SQL) -> DataFrame:
+def sql_over_star(spark: SparkSession, tables_dir: str, sql: str = EXAMPLE_QUERY_SQL) -> DataFrame:
     """Answer SQL text over the star's tables, visible under their own names."""
     _star(spark, tables_dir).register_views()
     return spark.sql(sql)
@@ -327,3 +328,120 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.select("batch_id", "rows", "loaded_date", "min_order_date", "max_order_date",
                       F.datediff("loaded_date", "min_order_date").alias("max_lag_days"), "late_rows")
 
+
+
+# --- Reference SQL (DuckDB, over views named after the feeds) ----------------------------------
+
+BUILD_DIM_PRODUCT_SQL = with_star("SELECT * FROM dim_product")
+BUILD_DIM_GEOGRAPHY_SQL = with_star("SELECT * FROM dim_geography")
+BUILD_DIM_CUSTOMER_SQL = with_star("SELECT * FROM dim_customer")
+BUILD_DIM_BRAND_SQL = with_star("SELECT * FROM dim_brand")
+BUILD_DIM_COUNTRY_SQL = with_star("SELECT * FROM dim_country")
+BUILD_DIM_DATE_SQL = with_star("SELECT * FROM dim_date")
+BUILD_DIM_YEAR_SQL = with_star("SELECT * FROM dim_year")
+BUILD_FACT_SALES_SQL = with_star("SELECT * FROM fact_sales")
+BUILD_FACT_FORECAST_SQL = with_star("SELECT * FROM fact_forecast")
+
+GUARDED_GEOGRAPHY_LOOKUP_SQL = with_star("""
+SELECT c.batch_id, c.line_no, g.GeographyKey FROM clean c
+JOIN dim_geography g ON c.City = g.City AND c.State = g.State AND c.CountryRegion = g.CountryRegion""")
+
+DEDUP_FACT_SALES_SQL = with_more_ctes("""
+survivors AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY ProductKey, ProductName, Brand, Category, Subcategory, CustomerKey, CustomerCode, Name,
+                   Education, Occupation, City, State, CountryRegion, Continent, OrderDate, Quantity, NetPrice
+      ORDER BY loaded_at, batch_id, line_no) AS rn FROM clean) WHERE rn = 1)
+SELECT row_number() OVER (ORDER BY s.loaded_at, s.batch_id, s.line_no)::BIGINT AS SalesKey, s.OrderDate,
+       s.ProductKey, s.CustomerKey, g.GeographyKey, s.Quantity, s.NetPrice, s.SalesAmount
+FROM survivors s JOIN dim_geography g
+  ON s.City = g.City AND s.State = g.State AND s.CountryRegion = g.CountryRegion""")
+
+CHECK_POSITIVE_SQL = with_star("""
+SELECT 'Quantity' AS column_name, count(*) FILTER (WHERE Quantity <= 0) AS violations FROM fact_sales
+UNION ALL SELECT 'NetPrice', count(*) FILTER (WHERE NetPrice <= 0) FROM fact_sales
+UNION ALL SELECT 'SalesAmount', count(*) FILTER (WHERE SalesAmount <= 0) FROM fact_sales""")
+
+CHECK_ACCEPTED_VALUES_SQL = with_star("""
+SELECT count(*) AS expected, count(*) FILTER (WHERE CustomerType IN ('Individual', 'Business Account')) AS actual,
+       count(*) = count(*) FILTER (WHERE CustomerType IN ('Individual', 'Business Account')) AS passed
+FROM dim_customer""")
+
+ORPHAN_SALES_DATES_SQL = with_star("""
+SELECT f.SalesKey, f.OrderDate FROM fact_sales f LEFT JOIN dim_date d ON f.OrderDate = d.Date
+WHERE d.Date IS NULL""")
+
+#: Revenue per year of the order-line fact plus a grand total (Year NULL).
+REVENUE_BY_YEAR_SQL = with_star("""
+SELECT d.Year, sum(f.SalesAmount) AS sales FROM fact_sales f JOIN dim_date d ON f.OrderDate = d.Date
+GROUP BY ROLLUP (d.Year)""")
+
+#: The example query, run by DuckDB over its own build of the star.
+SQL_OVER_STAR_SQL = with_star(EXAMPLE_QUERY_SQL)
+
+FORECAST_RECONCILIATION_SQL = with_more_ctes("""
+fc AS (SELECT sum(ForecastAmount) AS forecast FROM fact_forecast WHERE Year = 2023),
+  act AS (SELECT coalesce(sum(SalesAmount), 0) AS actual FROM fact_sales WHERE year(OrderDate) = 2023)
+SELECT 2023 AS year, forecast, actual, actual - forecast AS variance,
+       CASE WHEN forecast <> 0 THEN actual::DOUBLE / forecast::DOUBLE - 1 END AS variance_pct
+FROM fc, act""")
+
+CHECK_UNIQUE_SQL = with_star(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{','.join(k)}' AS key_columns, (SELECT count(*) FROM {t}) AS rows, "
+    f"count(*) AS distinct_keys, count(*) FILTER (WHERE n > 1) AS violations "
+    f"FROM (SELECT {', '.join(k)}, count(*) AS n FROM {t} WHERE {' AND '.join(c + ' IS NOT NULL' for c in k)} "
+    f"GROUP BY ALL)" for t, k in UNIQUE_KEYS))
+
+CHECK_NOT_NULL_SQL = with_star(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {t}"
+    for t, cols in STAR_COLUMNS.items() for c in cols if (t, c) not in OPTIONAL_COLUMNS))
+
+CHECK_FOREIGN_KEYS_SQL = with_star(" UNION ALL ".join(
+    f"SELECT '{ct}' AS child_table, '{cc}' AS child_column, '{pt}' AS parent_table, count(*) AS violations "
+    f"FROM {ct} c WHERE c.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {pt} p WHERE p.{pc} = c.{cc})"
+    for ct, cc, pt, pc in FOREIGN_KEYS))
+
+TABLE_MANIFEST_SQL = with_star(" UNION ALL ".join(
+    [f"SELECT 'sales_feed' AS table_name, count(*) AS rows, 21 AS columns FROM sales_feed",
+     "SELECT 'forecast_feed', count(*), 5 FROM forecast_feed"]
+    + [f"SELECT '{t}', count(*), {len(cols)} FROM {t}" for t, cols in STAR_COLUMNS.items()]))
+
+BATCH_RECONCILIATION_SQL = """
+WITH declared AS (SELECT batch_id, max(declared_rows) AS declared_rows, max(declared_quantity) AS declared_quantity
+                  FROM feed_batches WHERE feed = 'sales' GROUP BY batch_id),
+     received AS (SELECT batch_id, count(*) AS received_rows, sum(quantity)::BIGINT AS received_quantity
+                  FROM sales_feed GROUP BY batch_id)
+SELECT coalesce(d.batch_id, r.batch_id) AS batch_id, d.declared_rows,
+       coalesce(r.received_rows, 0) AS received_rows, d.declared_quantity,
+       coalesce(r.received_quantity, 0) AS received_quantity,
+       CASE WHEN coalesce(r.received_rows, 0) = 0 THEN 'missing'
+            WHEN d.batch_id IS NULL THEN 'unannounced'
+            WHEN r.received_rows < d.declared_rows THEN 'short'
+            WHEN r.received_rows > d.declared_rows THEN 'over'
+            WHEN r.received_quantity = d.declared_quantity THEN 'ok'
+            ELSE 'quantity_mismatch' END AS status
+FROM declared d FULL OUTER JOIN received r ON d.batch_id = r.batch_id"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+SELECT batch_id, count(*) AS rows, max((loaded_at AT TIME ZONE 'UTC')::DATE) AS loaded_date,
+       min(OrderDate) AS min_order_date, max(OrderDate) AS max_order_date,
+       (max((loaded_at AT TIME ZONE 'UTC')::DATE) - min(OrderDate))::INTEGER AS max_lag_days,
+       count(*) FILTER (WHERE (loaded_at AT TIME ZONE 'UTC')::DATE - OrderDate > 7) AS late_rows
+FROM ({CLEAN_FEED_SQL}) GROUP BY batch_id"""
+
+CLASSIFICATION_CROSSCHECK_SQL = with_more_ctes("""
+pattern AS (SELECT customer_key, count(name) AS with_name, count(*) - count(name) AS without_name
+              FROM sales_feed GROUP BY customer_key),
+  people AS (SELECT c.CustomerKey, c.CustomerType, coalesce(p.without_name = 0, false) AS always,
+                    coalesce(p.with_name = 0, false) AS never
+             FROM dim_customer c LEFT JOIN pattern p ON c.CustomerKey = p.customer_key),
+  per AS (SELECT CustomerType, count(*) AS customers, min(CustomerKey) AS min_key, max(CustomerKey) AS max_key,
+                 count(*) FILTER (WHERE always) AS always_named, count(*) FILTER (WHERE never) AS never_named,
+                 count(*) FILTER (WHERE NOT always AND NOT never) AS mixed,
+                 count(*) FILTER (WHERE NOT CASE WHEN CustomerType = 'Individual' THEN always
+                                                 WHEN CustomerType = 'Business Account' THEN never
+                                                 ELSE true END) AS disagreements
+          FROM people GROUP BY CustomerType)
+SELECT a.*, EXISTS (SELECT 1 FROM per b WHERE b.CustomerType IS DISTINCT FROM a.CustomerType
+                    AND b.min_key <= a.max_key AND b.max_key >= a.min_key) AS range_overlap
+FROM per a""")
