@@ -65,33 +65,49 @@ class FeedChecks:
             raise FeedGuardError(f"{self.bad_dates} order dates are not real month-first dates")
 
 
-def _check_columns(date: Column, color: str | None, twin: str | None,
-                   places: list[str] | None) -> list[Column]:
-    parsed = try_parse_month_first(date)
+def _check_inputs(date: Column, color: str | None, twin: str | None,
+                  places: list[str] | None) -> list[Column]:
+    """Each value the guards need, computed once per row (trim, first part, parse)."""
+    cols = [date.alias("__d")]
+    cols.append(first_part(F.col("__d")).alias("__first"))
+    cols.append(try_parse_month_first(F.col("__d")).alias("__parsed"))
+    if color and twin:
+        cols.append(F.coalesce(F.col(color) == F.col(twin), F.lit(False)).alias("__same"))
+    if places:
+        missing = F.lit(False)
+        for c in places:
+            missing = missing | F.col(c).isNull()
+        cols.append(missing.alias("__missing"))
+    return cols
+
+
+def _check_aggregates(color: bool, places: bool) -> list[Column]:
+    d, first, parsed = F.col("__d"), F.col("__first"), F.col("__parsed")
     cols = [
         F.count(F.lit(1)).alias("rows"),
-        F.max(first_part(date)).alias("max_first_part"),
-        F.count_if(date.isNull()).alias("null_dates"),
-        F.count_if(date.isNotNull() & first_part(date).isNull()).alias("bad_first_parts"),
-        F.count_if(date.isNotNull() & parsed.isNull()).alias("bad_dates"),
+        F.max(first).alias("max_first_part"),
+        F.count_if(d.isNull()).alias("null_dates"),
+        F.count_if(d.isNotNull() & first.isNull()).alias("bad_first_parts"),
+        F.count_if(d.isNotNull() & parsed.isNull()).alias("bad_dates"),
         F.min(parsed).alias("first_date"),
         F.max(parsed).alias("last_date"),
     ]
-    if color and twin:
-        same = F.coalesce(F.col(color) == F.col(twin), F.lit(False))
-        cols.append(F.count_if(~same).alias("color_differs"))
+    if color:
+        cols.append(F.count_if(~F.col("__same")).alias("color_differs"))
     if places:
-        missing = F.lit(False)
-        for c in places:
-            missing = missing | F.col(c).isNull()
-        cols.append(F.count_if(missing).alias("null_places"))
+        cols.append(F.count_if(F.col("__missing")).alias("null_places"))
     return cols
 
 
 def feed_checks(trimmed: DataFrame, date_col: str = "order_date", color: str | None = None,
                 twin: str | None = None, places: list[str] | None = None) -> FeedChecks:
-    """Run every feed guard in one aggregate (one action, one scan of the named columns)."""
-    row = trimmed.agg(*_check_columns(F.col(date_col), color, twin, places)).first()
+    """Run every feed guard in one aggregate (one action, one scan of the named columns).
+
+    The per-row values are projected first so the trim and the parse run once per row, not once
+    per aggregate that uses them.
+    """
+    inputs = trimmed.select(*_check_inputs(F.col(date_col), color, twin, places))
+    row = inputs.agg(*_check_aggregates(bool(color and twin), bool(places))).first()
     return FeedChecks(**row.asDict())
 
 
@@ -173,11 +189,27 @@ CLEAN_COLUMNS = ["batch_id", "line_no", "loaded_at", "ProductKey", "ProductName"
                  "Quantity", "NetPrice", "SalesAmount", "CustomerType"]
 
 
+def project_rename(df: DataFrame, mapping: dict[str, str], keep_others: bool = True) -> DataFrame:
+    """Rename columns by ``mapping`` (old -> new); with ``keep_others=False`` select only those."""
+    if keep_others:
+        return df.withColumnsRenamed(mapping)
+    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Keep the rows where ``predicate`` holds (a Column or a SQL condition)."""
+    return df.where(predicate)
+
+
+def sort_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """Ascending sort on the keys, text by code point, nulls last."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
 def clean_rows(trimmed: DataFrame) -> DataFrame:
     """The typed clean order lines of a trimmed feed whose guards have passed (lazy, no action)."""
-    renamed = trimmed.withColumnsRenamed(
-        {raw: clean for raw, clean in CLEAN_NAMES.items()
-         if raw not in ("order_date", "quantity", "net_price")})
+    renamed = project_rename(trimmed, {raw: clean for raw, clean in CLEAN_NAMES.items()
+                                       if raw not in ("order_date", "quantity", "net_price")})
     typed = derive_sales_amount(renamed).withColumn("OrderDate",
                                                      parse_month_first(F.col("order_date")))
     typed = classify_customer_type(typed)
@@ -196,3 +228,35 @@ def clean_sales(feed: DataFrame) -> tuple[DataFrame, FeedChecks]:
                          ["city", "state", "country_region"])
     checks.raise_for_dates()
     return clean_rows(trimmed.drop("color")), checks
+
+
+def clean_sales_to(feed: DataFrame, path: str) -> tuple[DataFrame, FeedChecks]:
+    """Clean the raw sales feed into Parquet at ``path`` in one pass, guarding on the way.
+
+    The guard aggregates are observed while the rows are written (``DataFrame.observe``), so the
+    feed is read, trimmed and parsed once for both.  Dates are parsed leniently during that pass;
+    if any guard fires the written folder (made by this call) is removed and the error raised, so
+    no cleaned output survives a failed guard.  The cleaned table is returned read back from
+    ``path``: later dimension and fact passes read its columns instead of re-cleaning the feed.
+    """
+    from pyspark.sql import Observation
+
+    from starwright.sources.sinks import remove_own_folder
+
+    trimmed = trim_text_columns(feed)
+    inputs = trimmed.select("*", *_check_inputs(F.col("order_date"), "color", "subcategory",
+                                                ["city", "state", "country_region"]))
+    observation = Observation("feed_checks")
+    observed = inputs.observe(observation, *_check_aggregates(True, True))
+    renamed = project_rename(observed.drop("color"),
+                             {raw: clean for raw, clean in CLEAN_NAMES.items()
+                              if raw not in ("order_date", "quantity", "net_price")})
+    typed = classify_customer_type(derive_sales_amount(renamed).withColumn("OrderDate", F.col("__parsed")))
+    typed.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(path)
+    checks = FeedChecks(**observation.get)
+    try:
+        checks.raise_for_dates()
+    except FeedGuardError:
+        remove_own_folder(feed.sparkSession, path)
+        raise
+    return feed.sparkSession.read.parquet(path), checks

@@ -89,6 +89,9 @@ def scoped_lines(star, by: list[str], slicers: Slicers, shift_years: int = 0) ->
     slicer describe the shifted date (prior-year measures).
     """
     lines = star.lines
+    if slicers.years is not None and "OrderYear" in lines.columns:
+        # The stored fact is partitioned by order year: prune folders before any join.
+        lines = lines.where(F.col("OrderYear").isin(*[y - shift_years for y in slicers.years]))
     date = F.col("OrderDate")
     if shift_years:
         date = F.add_months(date, 12 * shift_years) if shift_years != 1 else one_year_later(date)

@@ -132,16 +132,23 @@ def _check(label: str, counts: DataFrame) -> DataFrame:
                            F.col("actual").cast("decimal(38,2)").alias("actual"))
 
 
-def validation_report(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """The nine end-of-run checks as (check, expected, actual, passed); every check always runs."""
-    fk = check_foreign_keys(tables).agg(F.lit(0).alias("expected"),
-                                        F.sum("violations").alias("actual"))
+def validation_report(source: DataFrame, tables: dict[str, DataFrame],
+                      unique: DataFrame | None = None, foreign: DataFrame | None = None) -> DataFrame:
+    """The nine end-of-run checks as (check, expected, actual, passed); every check always runs.
+
+    ``unique`` and ``foreign`` may pass results of :func:`check_unique` and
+    :func:`check_foreign_keys` already computed (for instance collected once for publication), so
+    the same scans are not repeated.
+    """
+    unique = unique if unique is not None else check_unique(tables)
+    foreign = foreign if foreign is not None else check_foreign_keys(tables)
+    fk = foreign.agg(F.lit(0).alias("expected"), F.sum("violations").alias("actual"))
     orphans = orphan_sales_dates(tables["fact_sales"], tables["dim_date"]).agg(
         F.lit(0).alias("expected"), F.count(F.lit(1)).alias("actual"))
 
     def distinct_check(table: str, key: list[str]) -> DataFrame:
-        return key_summary(tables[table], key).select(F.col("rows").alias("expected"),
-                                                      F.col("distinct_keys").alias("actual"))
+        row = unique.where((F.col("table_name") == table) & (F.col("key_columns") == ",".join(key)))
+        return row.select(F.col("rows").alias("expected"), F.col("distinct_keys").alias("actual"))
 
     parts = [
         reconcile_totals(source, tables["fact_sales"]).drop("passed"),

@@ -58,12 +58,25 @@ def kpi_summary(star, slicers: Slicers = Slicers(years=(2023,))) -> DataFrame:
         "forecast_variance", "forecast_variance_pct")
 
 
+#: Calendar labels and the numeric column that puts them in time order.
+CHRONOLOGICAL_PARTNERS = {"MonthName": "MonthNumber", "MonthShort": "MonthNumber",
+                          "month_short": "MonthNumber", "MonthYear": "MonthYearSort",
+                          "DayName": "DayOfWeek", "QuarterName": "Quarter"}
+
+
+def chronological_order(df: DataFrame, *labels: str) -> DataFrame:
+    """Sort calendar labels in time order (by their numeric partner), not alphabetically."""
+    keys = [CHRONOLOGICAL_PARTNERS.get(label, label) for label in labels]
+    return df.orderBy(*keys)
+
+
 def monthly_trend(star, slicers: Slicers = Slicers()) -> DataFrame:
     """(MonthNumber, Year, month_short, sales): one series per year; the year slicer is ignored."""
     out = evaluate(star, ["total_sales"], ["MonthNumber", "Year", "MonthShort"],
                    slicers.without_years())
-    return out.select("MonthNumber", "Year", F.col("MonthShort").alias("month_short"),
-                      F.col("total_sales").alias("sales"))
+    out = out.select("MonthNumber", "Year", F.col("MonthShort").alias("month_short"),
+                     F.col("total_sales").alias("sales"))
+    return chronological_order(out, "month_short", "Year")
 
 
 def _vs_forecast(star, dim_col: str, year: int) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators import dimensions as dims
 from starwright.operators import facts
-from starwright.operators.cleaning import FeedChecks, clean_sales
+from starwright.operators.cleaning import FeedChecks, clean_sales_to
 from starwright.functions.text import whitespace_class
 from starwright.schema import STAR_COLUMNS, STAR_TABLES
-from starwright.session import materialize
+from starwright.session import materialize, scratch_path
 from starwright.sources.feeds import read_feeds
 
 
@@ -43,14 +44,17 @@ class Star:
 class DerivedStar(Star):
     """The star computed from the raw feeds, table by table on first use.
 
-    Dimensions are materialised once (checkpointed to the shared folder) because each is both
-    size-checked and joined.  The fact is never materialised here: it is as large as the feed.
+    The feed is cleaned once into the shared checkpoint folder, with the guards observed on the
+    way; dimensions and facts read that cleaned table.  Dimensions are materialised once
+    (checkpointed) because each is both size-checked and joined.
     """
 
     def __init__(self, sales_feed: DataFrame, forecast_feed: DataFrame,
                  clean: DataFrame | None = None, checks: FeedChecks | None = None):
         if clean is None:
-            clean, checks = clean_sales(sales_feed)
+            spark = sales_feed.sparkSession
+            clean, checks = clean_sales_to(
+                sales_feed, scratch_path(spark, f"clean-feed-{uuid.uuid4().hex}"))
         self.clean: DataFrame = clean
         self.checks: FeedChecks = checks
         self.forecast_feed = forecast_feed
@@ -114,12 +118,24 @@ class DerivedStar(Star):
 
 
 class StoredStar(Star):
-    """The star read back from Parquet folders, one per table."""
+    """The star read back from Parquet folders, one per table.
+
+    ``lines`` keeps the fact's ``OrderYear`` partition column, so a year slicer can skip whole
+    year folders of the stored fact.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
         for name in STAR_TABLES:
-            setattr(self, name, spark.read.parquet(f"{location}/{name}"))
+            df = spark.read.parquet(f"{location}/{name}")
+            if name == "fact_sales" and "OrderYear" in df.columns:
+                self._partitioned_lines = df
+                df = df.select(*STAR_COLUMNS[name])
+            setattr(self, name, df)
+
+    @property
+    def lines(self) -> DataFrame:
+        return getattr(self, "_partitioned_lines", self.fact_sales)
 
 
 # --- Reference SQL ------------------------------------------------------------------------------

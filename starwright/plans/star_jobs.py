@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators import quality
-from starwright.operators.cleaning import clean_sales
+from starwright.operators.cleaning import clean_sales, sort_rows
 from starwright.operators.facts import PLACE
 from starwright.operators.joins import guarded_lookup
 from starwright.plans.star import CLEAN_FEED_SQL, DerivedStar, Star, with_more_ctes, with_star
@@ -30,7 +30,7 @@ def _star(spark: SparkSession, tables_dir: str) -> DerivedStar:
 
 
 def _ordered(df: DataFrame, *cols: str) -> DataFrame:
-    return df.orderBy(*cols)
+    return sort_rows(df, *cols)
 
 
 def build_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +144,10 @@ def forecast_reconciliation_of(star: Star, year: int) -> DataFrame:
     fc = star.fact_forecast.where(F.col("Year") == year).agg(
         F.sum("ForecastAmount").cast("decimal(28,4)").alias("forecast"))
     start, end = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
-    actual = star.lines.where((F.col("OrderDate") >= start) & (F.col("OrderDate") < end)).agg(
+    lines = star.lines
+    if "OrderYear" in lines.columns:
+        lines = lines.where(F.col("OrderYear") == year)
+    actual = lines.where((F.col("OrderDate") >= start) & (F.col("OrderDate") < end)).agg(
         F.coalesce(F.sum("SalesAmount"), F.lit(0)).cast("decimal(28,4)").alias("actual"))
     row = quality.side_by_side(fc, actual)
     return row.select(F.lit(year).alias("year"), "forecast", "actual",
@@ -273,7 +276,9 @@ def build_star(spark: SparkSession, tables_dir: str, root: str | None = None,
     """Build the nine-table star from the two feeds, validate it, publish it and export CSV.
 
     Fails (and publishes nothing) if a feed guard or the geography lookup guard fires, or if any
-    of the nine end-of-run checks fails on the staged copy.  Returns (table_name, rows).
+    constraint or any of the nine end-of-run checks fails on the staged copy.  The staged tables
+    are written once; every check reads them back, and the constraint results (a few dozen rows)
+    are collected once and reused by the end-of-run report.  Returns (table_name, rows).
     """
     star = _star(spark, tables_dir)
     root = root or default_publish_root(spark)
@@ -281,17 +286,24 @@ def build_star(spark: SparkSession, tables_dir: str, root: str | None = None,
     staging = sinks.version_path(root, version)
     sinks.write_tables(star.tables(), staging)
     staged = sinks.read_tables(spark, staging)
-    report = quality.validation_report(star.clean, staged)
-    violations = constraint_violations(staged).where(F.col("violations") > 0).limit(1).count()
-    if violations or not quality.verdict(report):
+    results = {
+        "not_null": quality.check_not_null(staged), "unique": quality.check_unique(staged),
+        "positive": quality.check_positive(staged["fact_sales"]),
+        "foreign": quality.check_foreign_keys(staged)}
+    results = {k: spark.createDataFrame(v.collect(), v.schema) for k, v in results.items()}
+    violations = sum(r["violations"] for v in results.values() for r in v.collect())
+    report = quality.validation_report(star.clean, staged, results["unique"], results["foreign"])
+    rows = report.collect()
+    if violations or not all(r["passed"] for r in rows):
         sinks.remove_own_folder(spark, staging)
-        failed = [r["check"] for r in report.where(~F.col("passed")).collect()]
+        failed = [r["check"] for r in rows if not r["passed"]]
         raise PublicationRefused(f"star refused: failed checks {failed}, constraint violations {violations}")
     sinks.point_to(spark, root, version)
     sinks.export_csv(staged, csv_folder or scratch_path(spark, "star-csv"))
-    parts = [staged[n].agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows"))
-             for n in STAR_TABLES]
-    return quality.union_all(parts)
+    return spark.createDataFrame(
+        [(r["table_name"], r["rows"]) for r in results["unique"].collect()
+         if r["key_columns"] == STAR_COLUMNS[r["table_name"]][0]],
+        "table_name string, rows bigint")
 
 
 # --- deliveries ----------------------------------------------------------------------------------

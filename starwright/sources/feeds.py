@@ -15,12 +15,31 @@ _SCHEMAS = {"sales_feed": SALES_FEED_SCHEMA, "forecast_feed": FORECAST_FEED_SCHE
             "feed_batches": FEED_BATCHES_SCHEMA}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over the session's parallelism.
+
+    Parquet splits only at row-group boundaries, so a file with one large row group is read by
+    one task and everything up to the first shuffle would run on one core.  When the scan has
+    fewer partitions than the session's parallelism the rows are redistributed round-robin once;
+    a large input already read by many tasks is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``; the three feeds are read under their fixed schema."""
+    """Read ``<tables_dir>/<name>.parquet``; the three feeds are read under their fixed schema.
+
+    The sales feed, the one large table, is spread over the session's parallelism when its scan
+    is under-split (see :func:`spread`).
+    """
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
-    return reader.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    df = reader.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spread(df) if name == "sales_feed" else df
 
 
 def read_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
