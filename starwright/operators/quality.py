@@ -125,44 +125,91 @@ def orphan_sales_dates(fact_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     return orphan_rows(fact_sales.select("SalesKey", "OrderDate"), dim_date, "OrderDate", "Date")
 
 
-def _check(label: str, counts: DataFrame) -> DataFrame:
-    """A check row from a one-row frame holding ``expected`` and ``actual``."""
-    return counts.select(F.lit(label).alias("check"),
-                           F.col("expected").cast("decimal(38,2)").alias("expected"),
-                           F.col("actual").cast("decimal(38,2)").alias("actual"))
+CHECK_ROW_SCHEMA = ("kind string, table_name string, detail string, rows bigint, "
+                    "distinct_keys bigint, violations bigint, expected decimal(38,2), actual decimal(38,2)")
 
 
-def validation_report(source: DataFrame, tables: dict[str, DataFrame],
-                      unique: DataFrame | None = None, foreign: DataFrame | None = None) -> DataFrame:
-    """The nine end-of-run checks as (check, expected, actual, passed); every check always runs.
+def check_rows(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Every constraint and end-of-run measurement of a star as rows of one table.
 
-    ``unique`` and ``foreign`` may pass results of :func:`check_unique` and
-    :func:`check_foreign_keys` already computed (for instance collected once for publication), so
-    the same scans are not repeated.
+    Kinds: not_null, unique, positive, foreign_key (with violations), reconcile, orphans and
+    accepted.  Collecting it runs all checks as one job, whose independent stages overlap; a
+    filter on ``kind`` prunes the other checks from the plan.
     """
-    unique = unique if unique is not None else check_unique(tables)
-    foreign = foreign if foreign is not None else check_foreign_keys(tables)
-    fk = foreign.agg(F.lit(0).alias("expected"), F.sum("violations").alias("actual"))
-    orphans = orphan_sales_dates(tables["fact_sales"], tables["dim_date"]).agg(
-        F.lit(0).alias("expected"), F.count(F.lit(1)).alias("actual"))
-
-    def distinct_check(table: str, key: list[str]) -> DataFrame:
-        row = unique.where((F.col("table_name") == table) & (F.col("key_columns") == ",".join(key)))
-        return row.select(F.col("rows").alias("expected"), F.col("distinct_keys").alias("actual"))
-
     parts = [
-        reconcile_totals(source, tables["fact_sales"]).drop("passed"),
-        _check("foreign key violations", fk),
-        _check("every sale has a matching calendar day", orphans),
-        _check("product keys are unique", distinct_check("dim_product", ["ProductKey"])),
-        _check("customer keys are unique", distinct_check("dim_customer", ["CustomerKey"])),
-        _check("geography is keyed on city+state+country",
-               distinct_check("dim_geography", ["City", "State", "CountryRegion"])),
-        _check("no customer is left unclassified",
-               check_accepted_values(tables["dim_customer"]).drop("passed")),
+        check_not_null(tables).select(F.lit("not_null").alias("kind"), "table_name",
+                                      F.col("column_name").alias("detail"), "violations"),
+        check_unique(tables).select(F.lit("unique").alias("kind"), "table_name",
+                                    F.col("key_columns").alias("detail"), "rows", "distinct_keys",
+                                    "violations"),
+        check_positive(tables["fact_sales"]).select(
+            F.lit("positive").alias("kind"), F.lit("fact_sales").alias("table_name"),
+            F.col("column_name").alias("detail"), "violations"),
+        check_foreign_keys(tables).select(
+            F.lit("foreign_key").alias("kind"), F.col("child_table").alias("table_name"),
+            F.concat_ws("->", "child_column", "parent_table").alias("detail"), "violations"),
+        reconcile_totals(source, tables["fact_sales"]).select(
+            F.lit("reconcile").alias("kind"), F.lit("fact_sales").alias("table_name"),
+            F.col("check").alias("detail"), "expected", "actual"),
+        orphan_sales_dates(tables["fact_sales"], tables["dim_date"]).agg(
+            F.lit("orphans").alias("kind"), F.lit("fact_sales").alias("table_name"),
+            F.lit("OrderDate").alias("detail"), F.count(F.lit(1)).alias("violations")),
+        check_accepted_values(tables["dim_customer"]).select(
+            F.lit("accepted").alias("kind"), F.lit("dim_customer").alias("table_name"),
+            F.lit("CustomerType").alias("detail"), "expected", "actual"),
     ]
-    report = union_all(parts)
-    return report.withColumn("passed", F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)))
+    stacked = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    return stacked.selectExpr(*[f"CAST({c.split()[0]} AS {c.split()[1]}) AS {c.split()[0]}"
+                                for c in CHECK_ROW_SCHEMA.split(", ")])
+
+
+CONSTRAINT_KINDS = ("not_null", "unique", "positive", "foreign_key")
+
+
+VALIDATION_SCHEMA = "check string, expected decimal(38,2), actual decimal(38,2), passed boolean"
+
+
+def validation_rows(rows: list) -> list[tuple]:
+    """The nine end-of-run checks (check, expected, actual, passed) from collected check rows.
+
+    The inputs are the few dozen result rows of :func:`check_rows`, so this is plain arithmetic
+    on the driver over check results, never over data.
+    """
+    from decimal import Decimal
+
+    def pick(kind: str, table: str | None = None, detail: str | None = None) -> list:
+        return [r for r in rows if r["kind"] == kind and (table is None or r["table_name"] == table)
+                and (detail is None or r["detail"] == detail)]
+
+    def keyed(label: str, table: str, key: str) -> tuple:
+        hit = pick("unique", table, key)
+        return (label, hit[0]["rows"], hit[0]["distinct_keys"]) if hit else (label, None, None)
+
+    report = [(r["detail"], r["expected"], r["actual"]) for r in pick("reconcile")]
+    report.append(("foreign key violations", 0, sum(r["violations"] or 0 for r in pick("foreign_key"))))
+    report.append(("every sale has a matching calendar day", 0,
+                   sum(r["violations"] or 0 for r in pick("orphans"))))
+    report.append(keyed("product keys are unique", "dim_product", "ProductKey"))
+    report.append(keyed("customer keys are unique", "dim_customer", "CustomerKey"))
+    report.append(keyed("geography is keyed on city+state+country", "dim_geography",
+                        "City,State,CountryRegion"))
+    report += [("no customer is left unclassified", r["expected"], r["actual"]) for r in pick("accepted")]
+
+    def dec(v):
+        return None if v is None else Decimal(v).quantize(Decimal("0.01"))
+
+    return [(c, dec(e), dec(a), e is not None and a is not None and dec(e) == dec(a))
+            for c, e, a in report]
+
+
+def validation_report(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The nine end-of-run checks as (check, expected, actual, passed); every check always runs.
+
+    All measurements run as one job (:func:`check_rows`); their few dozen result rows are then
+    turned into the report, so no check is computed twice.
+    """
+    rows = check_rows(source, tables).collect()
+    return source.sparkSession.createDataFrame(validation_rows(rows), VALIDATION_SCHEMA)
 
 
 def verdict(report: DataFrame) -> bool:

@@ -12,7 +12,7 @@ from starwright.operators import facts
 from starwright.operators.cleaning import FeedChecks, clean_sales_to
 from starwright.functions.text import whitespace_class
 from starwright.schema import STAR_COLUMNS, STAR_TABLES
-from starwright.session import materialize, scratch_path
+from starwright.session import materialize, run_concurrently, scratch_path
 from starwright.sources.feeds import read_feeds
 
 
@@ -59,6 +59,14 @@ class DerivedStar(Star):
         self.checks: FeedChecks = checks
         self.forecast_feed = forecast_feed
 
+    def prepare(self) -> "DerivedStar":
+        """Build every dimension and the plan fact now, independent ones concurrently."""
+        run_concurrently({"date": lambda: self.dim_year, "geography": lambda: self.dim_country,
+                          "product": lambda: self.dim_product, "brand": lambda: self.dim_brand,
+                          "customer": lambda: self.dim_customer,
+                          "forecast": lambda: self.fact_forecast})
+        return self
+
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "DerivedStar":
         feeds = read_feeds(spark, tables_dir)
@@ -102,9 +110,28 @@ class DerivedStar(Star):
         return self.located.select(*[c for c in STAR_COLUMNS["fact_sales"] if c != "SalesKey"])
 
     @cached_property
-    def fact_sales(self) -> DataFrame:
+    def numbered_lines(self) -> DataFrame:
+        """The order-line fact as a lazy plan (numbering runs wherever it is used)."""
         return facts.fact_sales(self.located)
 
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        """The order-line fact, written once to the shared checkpoint folder and read back.
+
+        Checks and reports read the fact many times; reading pruned columns of a written table
+        is far cheaper than repeating the numbering shuffle for each use.
+        """
+        path = scratch_path(self.clean.sparkSession, f"fact-sales-{uuid.uuid4().hex}")
+        self.numbered_lines.write.mode("overwrite").parquet(path)
+        return self.clean.sparkSession.read.parquet(path)
+
+    def tables_to_write(self) -> dict[str, DataFrame]:
+        """The nine tables with the fact still lazy, for jobs that write the fact themselves."""
+        return {**self.tables_without_fact(), "fact_sales": self.numbered_lines}
+
+    def tables_without_fact(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in STAR_TABLES if name != "fact_sales"}
+
     @cached_property
     def fact_forecast(self) -> DataFrame:
         return materialize(facts.fact_forecast(self.forecast_feed))

@@ -220,24 +220,42 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return quality.union_all([nn, uq, pos, fk])
 
 
-def publish(spark: SparkSession, built: dict[str, DataFrame], root: str,
-            source: DataFrame | None = None) -> tuple[bool, dict[str, int], str]:
-    """Stage, check, reconcile and (only if everything holds) publish a built star.
+def stage_and_check(spark: SparkSession, built: dict[str, DataFrame], root: str,
+                    source: DataFrame | None) -> tuple[str, str, dict[str, DataFrame], list]:
+    """Write a new version under ``root`` (unpublished) and run every check on the staged copy.
 
-    Returns (published, rows written per table, version).  The staged copy is written once; the
-    constraint checks and the reconciliation read it back, so the fact is computed only once.
-    On refusal the staged folder (made by this call) is removed and the pointer is not touched.
+    The staged tables are read back for the checks, so the fact is computed once (by its
+    write).  All checks run as one job and come back as a few dozen rows.
     """
     version = sinks.new_version_id()
     staging = sinks.version_path(root, version)
     sinks.write_tables(built, staging)
     staged = sinks.read_tables(spark, staging)
-    violations = constraint_violations(staged).where(F.col("violations") > 0).limit(1).count()
-    counts = {n: staged[n].count() for n in STAR_TABLES}
-    reconciled = True
-    if source is not None:
-        reconciled = quality.reconcile_totals(source, staged["fact_sales"]).agg(
-            F.bool_and("passed")).first()[0]
+    reference = source if source is not None else staged["fact_sales"]
+    rows = quality.check_rows(reference, staged).collect()
+    return version, staging, staged, rows
+
+
+def summarize_checks(spark: SparkSession, rows: list) -> tuple[int, list, dict[str, int]]:
+    """(constraint violations, end-of-run report rows, rows per table) from collected check rows."""
+    violations = sum(r["violations"] or 0 for r in rows if r["kind"] in quality.CONSTRAINT_KINDS)
+    report = [dict(zip(("check", "expected", "actual", "passed"), r)) for r in quality.validation_rows(rows)]
+    counts = {r["table_name"]: r["rows"] for r in rows
+              if r["kind"] == "unique" and r["detail"] == STAR_COLUMNS[r["table_name"]][0]}
+    return violations, report, counts
+
+
+def publish(spark: SparkSession, built: dict[str, DataFrame], root: str,
+            source: DataFrame | None = None) -> tuple[bool, dict[str, int], str]:
+    """Stage, check, reconcile and (only if everything holds) publish a built star.
+
+    Returns (published, rows written per table, version).  On refusal the staged folder (made by
+    this call) is removed and the pointer is not touched, so the published star is unchanged.
+    """
+    version, staging, _, rows = stage_and_check(spark, built, root, source)
+    violations, report, counts = summarize_checks(spark, rows)
+    reconciled = all(r["passed"] for r in report if r["check"] in
+                     {label for _, label in quality.RECONCILE_CHECKS})
     if violations or not reconciled:
         sinks.remove_own_folder(spark, staging)
         return False, {n: 0 for n in STAR_TABLES}, version
@@ -251,8 +269,8 @@ def default_publish_root(spark: SparkSession) -> str:
 
 def publish_star(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """(table_name, rows_written, published): replace the published star only if every constraint holds."""
-    star = _star(spark, tables_dir)
-    ok, counts, _ = publish(spark, star.tables(), root or default_publish_root(spark), star.clean)
+    star = _star(spark, tables_dir).prepare()
+    ok, counts, _ = publish(spark, star.tables_to_write(), root or default_publish_root(spark), star.clean)
     return spark.createDataFrame([(n, counts[n], ok) for n in STAR_TABLES],
                                  "table_name string, rows_written bigint, published boolean")
 
@@ -276,34 +294,20 @@ def build_star(spark: SparkSession, tables_dir: str, root: str | None = None,
     """Build the nine-table star from the two feeds, validate it, publish it and export CSV.
 
     Fails (and publishes nothing) if a feed guard or the geography lookup guard fires, or if any
-    constraint or any of the nine end-of-run checks fails on the staged copy.  The staged tables
-    are written once; every check reads them back, and the constraint results (a few dozen rows)
-    are collected once and reused by the end-of-run report.  Returns (table_name, rows).
+    constraint or any of the nine end-of-run checks fails on the staged copy.  Returns
+    (table_name, rows).
     """
-    star = _star(spark, tables_dir)
+    star = _star(spark, tables_dir).prepare()
     root = root or default_publish_root(spark)
-    version = sinks.new_version_id()
-    staging = sinks.version_path(root, version)
-    sinks.write_tables(star.tables(), staging)
-    staged = sinks.read_tables(spark, staging)
-    results = {
-        "not_null": quality.check_not_null(staged), "unique": quality.check_unique(staged),
-        "positive": quality.check_positive(staged["fact_sales"]),
-        "foreign": quality.check_foreign_keys(staged)}
-    results = {k: spark.createDataFrame(v.collect(), v.schema) for k, v in results.items()}
-    violations = sum(r["violations"] for v in results.values() for r in v.collect())
-    report = quality.validation_report(star.clean, staged, results["unique"], results["foreign"])
-    rows = report.collect()
-    if violations or not all(r["passed"] for r in rows):
+    _, staging, staged, rows = stage_and_check(spark, star.tables_to_write(), root, star.clean)
+    violations, report, counts = summarize_checks(spark, rows)
+    if violations or not all(r["passed"] for r in report):
         sinks.remove_own_folder(spark, staging)
-        failed = [r["check"] for r in rows if not r["passed"]]
+        failed = [r["check"] for r in report if not r["passed"]]
         raise PublicationRefused(f"star refused: failed checks {failed}, constraint violations {violations}")
-    sinks.point_to(spark, root, version)
+    sinks.point_to(spark, root, staging.rstrip("/").split("/")[-1])
     sinks.export_csv(staged, csv_folder or scratch_path(spark, "star-csv"))
-    return spark.createDataFrame(
-        [(r["table_name"], r["rows"]) for r in results["unique"].collect()
-         if r["key_columns"] == STAR_COLUMNS[r["table_name"]][0]],
-        "table_name string, rows bigint")
+    return spark.createDataFrame([(n, counts[n]) for n in STAR_TABLES], "table_name string, rows bigint")
 
 
 # --- deliveries ----------------------------------------------------------------------------------

@@ -67,3 +67,17 @@ def materialize(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for job-owned intermediate tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent zero-argument callables that each submit Spark jobs, from several threads.
+
+    A session accepts jobs from many threads at once, so small independent jobs (dimension
+    builds, table writes) overlap instead of queueing one behind another.  Returns each result
+    by name and re-raises the first failure.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.cleaning import iso_date_columns
 from starwright.schema import STAR_COLUMNS, STAR_TABLES
+from starwright.session import run_concurrently
 
 POINTERS = "_published"
 VERSIONS = "versions"
@@ -31,11 +32,13 @@ def version_path(root: str, version: str) -> str:
 
 
 def write_tables(tables: dict[str, DataFrame], location: str) -> None:
-    """Write every table (parents first) as Parquet under ``location/<table>``.
+    """Write every table as Parquet under ``location/<table>``; the writes run concurrently.
 
-    The order-line fact is partitioned by order year so that date filters prune whole folders.
+    The folder is a staging copy no reader sees until it is published, so the order of the
+    writes does not matter.  The order-line fact is partitioned by order year so that date
+    filters prune whole folders.
     """
-    for name in STAR_TABLES:
+    def write(name: str):
         df = tables[name].select(*STAR_COLUMNS[name])
         path = os.path.join(location, name)
         if name == "fact_sales":
@@ -44,6 +47,8 @@ def write_tables(tables: dict[str, DataFrame], location: str) -> None:
         else:
             df.write.mode("overwrite").parquet(path)
 
+    run_concurrently({name: (lambda n=name: write(n)) for name in STAR_TABLES})
+
 
 def read_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """The nine tables of a written version, with their declared columns."""
@@ -90,11 +95,11 @@ def export_csv(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     Dates are written as yyyy-MM-dd, booleans as true/false, decimals in plain notation; null is
     an empty field and an empty string a quoted empty field.  Returns the folder of each table.
     """
-    out = {}
-    for name in STAR_TABLES:
+    def write(name: str) -> str:
         path = os.path.join(folder, name)
         (iso_date_columns(tables[name].select(*STAR_COLUMNS[name])).write.mode("overwrite")
          .option("header", "true").option("encoding", "UTF-8").option("quoteAll", "false")
          .option("escape", '"').csv(path))
-        out[name] = path
-    return out
+        return path
+
+    return run_concurrently({name: (lambda n=name: write(n)) for name in STAR_TABLES})
