@@ -252,3 +252,30 @@ __all__ = ["null_profile", "distinct_profile", "feed_profile_report", "column_ma
            "duplicate_summary", "multiplicity_histogram", "top_repeated_rows", "dedup_impact",
            "dedup_vs_forecast", "forecast_coverage", "preview_rows", "date_coverage",
            "ambiguous_names", "ambiguous_cities"]
+
+
+def _first_and_latest(clean: DataFrame, key: str, value: list[str], out: str) -> DataFrame:
+    """Per key whose value changes: the first and latest value in feed order and how many it had."""
+    pos = F.struct(*[F.col(c) for c in FEED_ORDER])
+    val = F.struct(*[F.col(c) for c in value])
+    per = clean.groupBy(key).agg(
+        F.min_by(val, pos).alias("__first"), F.max_by(val, pos).alias("__latest"),
+        F.count_distinct(*[F.col(c) for c in value]).alias(out))
+    return per.where(F.col(out) > 1)
+
+
+def renamed_products(clean: DataFrame) -> DataFrame:
+    """(ProductKey, first_name, latest_name, names): products whose name changed over the feed."""
+    per = _first_and_latest(clean, "ProductKey", ["ProductName"], "names")
+    return per.select("ProductKey", F.col("__first.ProductName").alias("first_name"),
+                      F.col("__latest.ProductName").alias("latest_name"), "names")
+
+
+def customer_moves(clean: DataFrame) -> DataFrame:
+    """Customers seen at more than one (City, State, CountryRegion), with their first and latest place."""
+    per = _first_and_latest(clean, "CustomerKey", ["City", "State", "CountryRegion"], "places")
+    return per.select("CustomerKey",
+                      F.col("__first.City").alias("first_city"), F.col("__first.State").alias("first_state"),
+                      F.col("__first.CountryRegion").alias("first_country"),
+                      F.col("__latest.City").alias("latest_city"), F.col("__latest.State").alias("latest_state"),
+                      F.col("__latest.CountryRegion").alias("latest_country"), "places")

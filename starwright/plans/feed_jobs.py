@@ -12,6 +12,7 @@ from starwright.operators import cleaning, profiling
 from starwright.operators.dimensions import customer_first_rows, first_row_per_key
 from starwright.operators.measures import attach_total
 from starwright.operators.quality import side_by_side
+from starwright.plans.report_jobs import FORECAST_CELL_ERROR_SQL, forecast_cell_error
 from starwright.plans.star import CLEAN_FEED_SQL, DerivedStar, money_sql, trim_sql, with_star
 from starwright.schema import BUSINESS, INDIVIDUAL, SALES_FEED_COLUMNS, SALES_FIELDS
 from starwright.sources.feeds import read_table
@@ -223,9 +224,9 @@ def population_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hidden-population analysis in one table, one row per name segment.
 
     Columns: has_name; customers, records, revenue and their shares; revenue_per_customer;
-    min_key, max_key and entities (from one row per customer with its first non-null code and
+    entities, min_key and max_key (from one row per customer with its first non-null code and
     name); sample_codes, the first eight codes in key order; and the feed-wide null pattern
-    (always_named, never_named, mixed), repeated on both rows.
+    (pattern_customers, always_named, never_named, mixed), repeated on both rows.
     """
     sales = _sales(spark, tables_dir)
     summary = profiling.segment_summary(sales)
@@ -235,16 +236,18 @@ def population_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = (profiling.segment_samples(entities).groupBy("has_name")
                .agg(F.sort_array(F.collect_list(F.struct("position", "customer_code"))).alias("__s"))
                .select("has_name", F.col("__s.customer_code").alias("sample_codes")))
-    pattern = profiling.null_pattern(profiling.entity_null_counts(sales)).withColumn("__one", F.lit(1))
+    pattern = (profiling.null_pattern(profiling.entity_null_counts(sales))
+               .withColumnRenamed("customers", "pattern_customers").withColumn("__one", F.lit(1)))
     out = (summary.join(per_customer, "has_name", "left").join(ranges, "has_name", "left")
            .join(samples, "has_name", "left").withColumn("__one", F.lit(1))
            .join(F.broadcast(pattern), "__one").drop("__one"))
-    return out
+    return out.select("has_name", "customers", "records", "revenue", "customers_pct", "records_pct",
+                      "revenue_pct", "revenue_per_customer", "entities", "min_key", "max_key",
+                      "sample_codes", "pattern_customers", "always_named", "never_named", "mixed")
 
 
 def duplicate_verdict(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
     """Keep or remove repeats? Rows, revenue, forecast ratio and cell error for both scenarios."""
-    from starwright.plans.report_jobs import forecast_cell_error
     sales, forecast = _sales(spark, tables_dir), _forecast(spark, tables_dir)
     vs = profiling.dedup_vs_forecast(profiling.dedup_impact(sales), forecast, year)
     dup = profiling.duplicate_summary(sales)
@@ -425,3 +428,53 @@ GROUP BY Name HAVING count(*) > 1""")
 AMBIGUOUS_CITIES_SQL = with_star("""
 SELECT City AS city, count(*) AS places FROM (SELECT DISTINCT City, State, CountryRegion FROM dim_geography)
 GROUP BY City HAVING count(*) > 1""")
+
+
+def renamed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose (trimmed) name changed over the feed, with first and latest name.
+
+    The product dimension keeps the first name; this lists what it hides.
+    """
+    clean, _ = cleaning.clean_sales(_sales(spark, tables_dir))
+    return profiling.renamed_products(clean)
+
+
+def customer_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose order lines name more than one place, with first and latest place.
+
+    The customer's geography on each line is kept in the fact; this shows who moved.
+    """
+    clean, _ = cleaning.clean_sales(_sales(spark, tables_dir))
+    return profiling.customer_moves(clean)
+
+
+RENAMED_PRODUCTS_SQL = f"""
+SELECT ProductKey, arg_min(ProductName, (loaded_at, batch_id, line_no)) AS first_name,
+       arg_max(ProductName, (loaded_at, batch_id, line_no)) AS latest_name, count(DISTINCT ProductName) AS names
+FROM ({CLEAN_FEED_SQL}) GROUP BY ProductKey HAVING count(DISTINCT ProductName) > 1"""
+
+CUSTOMER_MOVES_SQL = f"""
+SELECT CustomerKey,
+       arg_min(City, (loaded_at, batch_id, line_no)) AS first_city,
+       arg_min(State, (loaded_at, batch_id, line_no)) AS first_state,
+       arg_min(CountryRegion, (loaded_at, batch_id, line_no)) AS first_country,
+       arg_max(City, (loaded_at, batch_id, line_no)) AS latest_city,
+       arg_max(State, (loaded_at, batch_id, line_no)) AS latest_state,
+       arg_max(CountryRegion, (loaded_at, batch_id, line_no)) AS latest_country,
+       count(DISTINCT (City, State, CountryRegion)) AS places
+FROM ({CLEAN_FEED_SQL}) GROUP BY CustomerKey HAVING count(DISTINCT (City, State, CountryRegion)) > 1"""
+
+POPULATION_REPORT_SQL = f"""
+WITH s AS ({SEGMENT_SUMMARY_SQL}), r AS ({REVENUE_PER_CUSTOMER_SQL}),
+     k AS (SELECT has_name, customers AS entities, min_key, max_key FROM ({SEGMENT_KEY_RANGE_SQL})),
+     c AS (SELECT has_name, list(customer_code ORDER BY position) AS sample_codes FROM ({SEGMENT_SAMPLES_SQL}) GROUP BY has_name),
+     p AS ({NULL_PATTERN_SQL})
+SELECT s.*, r.revenue_per_customer, k.entities, k.min_key, k.max_key, c.sample_codes,
+       p.customers AS pattern_customers, p.always_named, p.never_named, p.mixed
+FROM s JOIN r USING (has_name) JOIN k USING (has_name) JOIN c USING (has_name), p"""
+
+DUPLICATE_VERDICT_SQL = f"""
+WITH v AS ({DEDUP_VS_FORECAST_SQL}), d AS ({DUPLICATE_SUMMARY_SQL}), e AS ({FORECAST_CELL_ERROR_SQL})
+SELECT v.scenario, CASE v.scenario WHEN 'keep' THEN d.total_rows ELSE d.distinct_rows END AS rows,
+       v.revenue, v.ratio, e.mape_percent
+FROM v JOIN e USING (scenario), d"""

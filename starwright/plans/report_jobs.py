@@ -351,3 +351,23 @@ FROM cells c LEFT JOIN keep k USING (Year, CountryRegion, Brand)
 UNION ALL
 SELECT 'dedup', count(*), 100.0 * avg(abs(coalesce(k.actual, 0) - c.ForecastAmount)::DOUBLE / c.ForecastAmount::DOUBLE)
 FROM cells c LEFT JOIN dd k USING (Year, CountryRegion, Brand)""")
+
+#: All eleven measures by Year and CountryRegion, no slicers (the evaluator's default call).
+MEASURE_EVALUATOR_SQL = with_more_ctes(_LINES + """,
+cur AS (SELECT Year, CountryRegion, sum(SalesAmount) AS total_sales, sum(Quantity)::BIGINT AS total_quantity,
+               count(*) AS total_order_lines, count(DISTINCT CustomerKey) AS distinct_customers
+        FROM lines GROUP BY ALL),
+py AS (SELECT Year, CountryRegion, sum(SalesAmount) AS sales_prior_year FROM py_lines GROUP BY ALL),
+fc AS (SELECT Year, CountryRegion, sum(ForecastAmount) AS total_forecast FROM fact_forecast GROUP BY ALL),
+keys AS (SELECT Year, CountryRegion FROM cur UNION SELECT Year, CountryRegion FROM py
+         UNION SELECT Year, CountryRegion FROM fc)
+SELECT k.Year, k.CountryRegion, c.total_sales, c.total_quantity, c.total_order_lines, c.distinct_customers,
+       p.sales_prior_year, coalesce(c.total_sales, 0) - p.sales_prior_year AS sales_yoy,
+       CASE WHEN p.sales_prior_year <> 0 THEN (coalesce(c.total_sales, 0) - p.sales_prior_year)::DOUBLE
+                                              / p.sales_prior_year::DOUBLE END AS sales_yoy_pct,
+       CASE WHEN c.total_sales <> 0 THEN 1.0 END AS sales_pct_of_total,
+       f.total_forecast, coalesce(c.total_sales, 0) - f.total_forecast AS forecast_variance,
+       CASE WHEN f.total_forecast <> 0 THEN (coalesce(c.total_sales, 0) - f.total_forecast)::DOUBLE
+                                            / f.total_forecast::DOUBLE END AS forecast_variance_pct
+FROM keys k LEFT JOIN cur c USING (Year, CountryRegion) LEFT JOIN py p USING (Year, CountryRegion)
+LEFT JOIN fc f USING (Year, CountryRegion)""")

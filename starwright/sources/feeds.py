@@ -29,6 +29,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; the three feeds are read under their fixed schema.
 

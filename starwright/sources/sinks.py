@@ -90,16 +90,33 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def export_csv(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each table as UTF-8 CSV with a header under ``folder/<table>``, replacing the last export.
+    """Write each table as UTF-8 CSV with a header, as a new export that replaces the last one.
 
-    Dates are written as yyyy-MM-dd, booleans as true/false, decimals in plain notation; null is
-    an empty field and an empty string a quoted empty field.  Returns the folder of each table.
+    Each export is a complete new folder ``folder/versions/<version>/<table>``; once every table
+    is written, one pointer row makes it the current export (:func:`current_export`).  Earlier
+    exports are superseded, not deleted, so a reader never sees a half-written export.  Dates are
+    written as yyyy-MM-dd, booleans as true/false, decimals in plain notation; null is an empty
+    field and an empty string a quoted empty field.  Returns the folder of each table.
     """
+    spark = next(iter(tables.values())).sparkSession
+    version = new_version_id()
+    base = version_path(folder, version)
+
     def write(name: str) -> str:
-        path = os.path.join(folder, name)
+        path = os.path.join(base, name)
         (iso_date_columns(tables[name].select(*STAR_COLUMNS[name])).write.mode("overwrite")
          .option("header", "true").option("encoding", "UTF-8").option("quoteAll", "false")
          .option("escape", '"').csv(path))
         return path
 
-    return run_concurrently({name: (lambda n=name: write(n)) for name in STAR_TABLES})
+    paths = run_concurrently({name: (lambda n=name: write(n)) for name in STAR_TABLES})
+    point_to(spark, folder, version)
+    return paths
+
+
+def current_export(spark: SparkSession, folder: str) -> dict[str, str] | None:
+    """The table folders of the current CSV export under ``folder``."""
+    version = current_version(spark, folder)
+    if version is None:
+        return None
+    return {name: os.path.join(version_path(folder, version), name) for name in STAR_TABLES}

@@ -6,9 +6,10 @@ error on a date those rules reject), and folds it into a running aggregate per (
 watermark is used: the state holds one row per calendar month, so it stays small however late a
 line arrives, and no line is ever dropped.
 
-Progress and state live in the checkpoint folder.  Every micro-batch overwrites the result table
-with the complete aggregate, so a batch replayed after a stop rewrites the same result and nothing
-is counted twice.
+Progress and state live in the checkpoint folder.  Every micro-batch appends the complete
+aggregate to the result table tagged with its epoch, and readers take the newest epoch
+(:func:`read_result`).  A batch replayed after a stop appends the same rows for the same epoch,
+so nothing is counted twice and nothing already written is deleted.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def start_monthly_revenue(spark: SparkSession, deliveries: str, checkpoint: str,
               .option("maxFilesPerTrigger", files_per_batch).parquet(deliveries))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(result)
 
     writer = (monthly_revenue(source).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
@@ -58,10 +59,18 @@ def start_monthly_revenue(spark: SparkSession, deliveries: str, checkpoint: str,
     return writer.start()
 
 
+def read_result(spark: SparkSession, result: str) -> DataFrame:
+    """The current monthly aggregate: the rows of the newest epoch (one per year and month)."""
+    rows = spark.read.parquet(result)
+    latest = rows.agg(F.max("epoch").alias("__latest"))
+    current = rows.join(F.broadcast(latest), rows["epoch"] == latest["__latest"])
+    return current.select("year", "month", "sales", "quantity", "lines").distinct()
+
+
 def run_monthly_revenue(spark: SparkSession, deliveries: str, checkpoint: str, result: str) -> DataFrame:
     """Process every delivery now in the folder (resuming from the checkpoint) and return the result."""
     query = start_monthly_revenue(spark, deliveries, checkpoint, result)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(result)
+    return read_result(spark, result)

@@ -40,6 +40,8 @@ CASES = [
     (feed_jobs.ambiguous_names, feed_jobs.AMBIGUOUS_NAMES_SQL),
     (feed_jobs.ambiguous_cities, feed_jobs.AMBIGUOUS_CITIES_SQL),
     (feed_jobs.clean_feed, feed_jobs.CLEAN_FEED_SQL),
+    (feed_jobs.renamed_products, feed_jobs.RENAMED_PRODUCTS_SQL),
+    (feed_jobs.customer_moves, feed_jobs.CUSTOMER_MOVES_SQL),
     (star_jobs.build_dim_product, star_jobs.BUILD_DIM_PRODUCT_SQL),
     (star_jobs.build_dim_geography, star_jobs.BUILD_DIM_GEOGRAPHY_SQL),
     (star_jobs.build_dim_customer, star_jobs.BUILD_DIM_CUSTOMER_SQL),
