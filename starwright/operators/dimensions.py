@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.customers import contextual_fill, customer_label
 from starwright.functions.dates import calendar_columns
+from starwright.operators.joins import join_small
 from starwright.operators.keys import number_rows
 from starwright.schema import FEED_ORDER
 
@@ -66,7 +67,7 @@ def with_labels(customers: DataFrame) -> DataFrame:
     customers (often most business accounts) never gather on one task.
     """
     holders = name_holders(customers)
-    named = customers.where(F.col("Name").isNotNull()).join(holders, "Name", "left")
+    named = join_small(customers.where(F.col("Name").isNotNull()), holders, ["Name"], "left")
     unnamed = customers.where(F.col("Name").isNull()).withColumn("holders", F.lit(None).cast("long"))
     both = named.unionByName(unnamed)
     return both.withColumn("CustomerLabel", customer_label(

@@ -73,12 +73,12 @@ def column_match_rate(df: DataFrame, a: str = "color", b: str = "subcategory") -
 def value_domain(df: DataFrame, col: str = "color") -> DataFrame:
     """(position, value): distinct values numbered in code-point order; a null comes last.
 
-    Numbering is bucketed by the first character (code-point order is preserved by that prefix),
-    so a column with many distinct values is not sorted on one task.
+    Numbering is bucketed by an 8-character prefix (a prefix preserves code-point order), so a
+    column with many distinct values is never sorted on one task.
     """
     values = df.select(F.col(col).alias("value")).distinct()
     present = values.where(F.col("value").isNotNull())
-    numbered = number_rows(present, "position", ["value"], buckets=[F.substring("value", 1, 1)])
+    numbered = number_rows(present, "position", ["value"], buckets=[F.substring("value", 1, 8)])
     null_row = values.agg(F.count_if(F.col("value").isNotNull()).alias("__n"),
                           F.count_if(F.col("value").isNull()).alias("__nulls"))
     null_row = null_row.where(F.col("__nulls") > 0).select(

@@ -96,16 +96,18 @@ def read_json_arrays(spark: SparkSession, path: str, element_schema: T.ArrayType
     parsed in parallel, one task per file; a single array cannot be split, so very large
     deliveries are better sent as several files.
     """
-    text = spark.read.option("wholetext", "true").text(path)
+    text = spark.read.text(path, wholetext=True)
     if "batch_id" in text.columns:
         batch_id = F.col("batch_id").cast("long")
     else:
         batch_id = F.regexp_extract(F.col("_metadata.file_path"), batch_id_pattern, 1).cast("long")
-    body = F.ltrim(F.col("value"))
-    files = text.select(batch_id.alias("batch_id"), body.alias("body"))
+    # The first character after any byte-order mark and blank space; an anchored search, so the
+    # whole file text is never copied.
+    first = F.regexp_extract(F.col("value"), r"^\uFEFF?\s*(\S)", 1)
+    files = text.select(batch_id.alias("batch_id"), F.col("value").alias("body"), first.alias("first"))
     checked = files.select(
         "batch_id",
-        F.when(F.col("body").startswith("["),
+        F.when(F.col("first") == "[",
                F.from_json("body", element_schema, {"mode": "FAILFAST"}))
         .otherwise(F.raise_error(F.lit("delivered file is not a JSON array")))
         .alias("items"))
