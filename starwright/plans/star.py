@@ -137,11 +137,20 @@ class DerivedStar(Star):
         return materialize(facts.fact_forecast(self.forecast_feed))
 
     @cached_property
-    def dedup_fact_sales(self) -> DataFrame:
-        """The optional fact with repeated lines collapsed to their first copy."""
+    def dedup_located(self) -> DataFrame:
+        """Clean lines with repeats collapsed to their first copy, with their GeographyKey."""
         survivors = facts.dedup_lines(self.clean)
-        located = facts.attach_geography(survivors, self.dim_geography, self.checks.null_places or 0)
-        return facts.fact_sales(located)
+        return facts.attach_geography(survivors, self.dim_geography, self.checks.null_places or 0)
+
+    @property
+    def dedup_lines(self) -> DataFrame:
+        """The deduplicated order lines without surrogate keys (for aggregating reports)."""
+        return self.dedup_located.select(*[c for c in STAR_COLUMNS["fact_sales"] if c != "SalesKey"])
+
+    @cached_property
+    def dedup_fact_sales(self) -> DataFrame:
+        """The optional fact with repeated lines collapsed to their first copy, numbered in feed order."""
+        return facts.fact_sales(self.dedup_located)
 
 
 class StoredStar(Star):
