@@ -40,27 +40,51 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def distinct_profile(df: DataFrame) -> DataFrame:
     """(column_name, distinct_values, dtype): exact distinct non-null values and the stored type."""
-    cols = df.columns
-    wide = df.agg(*[F.count_distinct(F.col(c)).alias(f"distinct_values__{c}") for c in cols])
-    long = _unpivot(wide, cols, {"distinct_values": "bigint"})
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    dtype = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
-    return long.select("column_name", "distinct_values", dtype[F.col("column_name")].alias("dtype"))
+    return feed_profile_report(df).select("column_name", "distinct_values", "dtype")
+
+
+def column_value_counts(df: DataFrame) -> DataFrame:
+    """(column_name, value slots..., n): how often each value of each column occurs, from one scan.
+
+    Every row is exploded into one narrow (column, value) pair per column; the value goes into a
+    slot of its own type (one slot per column type present), so nothing is cast to text and
+    distinctness is the column type's own.  One grouping then counts every value of every column;
+    partial aggregation combines repeated values map-side.  A null value is its own group.
+    """
+    type_of = {f.dataType.simpleString(): f.dataType for f in df.schema.fields}
+    slot = {t: f"__v{i}" for i, t in enumerate(sorted(type_of))}
+    column_type = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+
+    def pair(c: str):
+        values = [(F.col(c) if column_type[c] == t else F.lit(None).cast(type_of[t])).alias(name)
+                  for t, name in slot.items()]
+        return F.struct(F.lit(c).alias("column_name"), *values)
+
+    pairs = [pair(c) for c in df.columns]
+    exploded = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    return exploded.groupBy("column_name", *slot.values()).agg(F.count(F.lit(1)).alias("n"))
 
 
 def feed_profile_report(df: DataFrame) -> DataFrame:
-    """(column_name, dtype, nulls, null_percent, distinct_values) of every column in one scan."""
-    cols = df.columns
-    wide = df.agg(F.count(F.lit(1)).alias("__rows"),
-                  *[F.count_if(F.col(c).isNull()).alias(f"nulls__{c}") for c in cols],
-                  *[F.count_distinct(F.col(c)).alias(f"distinct__{c}") for c in cols])
-    wide = wide.withColumns({f"rows__{c}": F.col("__rows") for c in cols})
-    long = _unpivot(wide, cols, {"nulls": "bigint", "rows": "bigint", "distinct": "bigint"})
+    """(column_name, dtype, nulls, null_percent, distinct_values) of every column in one scan.
+
+    Built on :func:`column_value_counts`: a column's distinct values are its non-null groups, its
+    nulls the size of its null group, and its rows the sum of all its groups.
+    """
+    counts = column_value_counts(df)
+    slots = [c for c in counts.columns if c.startswith("__v")]
+    is_null = F.lit(True)
+    for c in slots:
+        is_null = is_null & F.col(c).isNull()
+    per = counts.groupBy("column_name").agg(
+        F.count_if(~is_null).alias("distinct_values"),
+        F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.sum("n").cast("bigint").alias("rows"))
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    dtype = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
-    return long.select("column_name", dtype[F.col("column_name")].alias("dtype"), "nulls",
-                       pct(F.col("nulls"), F.col("rows"), 1).alias("null_percent"),
-                       F.col("distinct").alias("distinct_values"))
+    dtype = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(types[c]))])
+    return per.select("column_name", dtype[F.col("column_name")].alias("dtype"), "nulls",
+                      pct(F.col("nulls"), F.col("rows"), 1).alias("null_percent"),
+                      F.col("distinct_values").cast("bigint").alias("distinct_values"))
 
 
 def column_match_rate(df: DataFrame, a: str = "color", b: str = "subcategory") -> DataFrame:

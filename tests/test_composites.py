@@ -78,3 +78,42 @@ def test_checks_pass_on_the_feeds(spark):
     assert all(r["passed"] for r in star_jobs.validation_report(spark, path).collect())
     assert all(r["passed"] for r in star_jobs.reconcile_totals(spark, path).collect())
     assert all(r["published"] for r in star_jobs.publish_star(spark, path).collect())
+
+
+def brute_lines(star):
+    """Every order line joined to all its dimensions, the plain way."""
+    return (star.lines.join(star.dim_date.withColumnRenamed("Date", "OrderDate"), "OrderDate")
+            .join(star.dim_geography, "GeographyKey").join(star.dim_product, "ProductKey")
+            .join(star.dim_customer, "CustomerKey"))
+
+
+def test_evaluator_by_customer_type_and_continent(spark):
+    from starwright.operators.measures import evaluate
+
+    star = DerivedStar.from_tables(spark, tables_dir("sf0.001"))
+    by = ["CustomerType", "Continent"]
+    got = evaluate(star, ["total_sales", "total_quantity", "total_order_lines", "distinct_customers",
+                          "total_forecast"], by)
+    want = brute_lines(star).groupBy(*by).agg(
+        F.sum("SalesAmount").alias("total_sales"), F.sum("Quantity").cast("long").alias("total_quantity"),
+        F.count(F.lit(1)).alias("total_order_lines"), F.count_distinct("CustomerKey").alias("distinct_customers"))
+    a = got.drop("total_forecast")
+    assert a.exceptAll(want).count() == 0 and want.exceptAll(a).count() == 0
+    assert got.where(F.col("total_forecast").isNotNull()).count() == 0
+
+
+def test_evaluator_continent_forecast_and_state_slicer(spark):
+    from starwright.operators.measures import Slicers, evaluate
+
+    star = DerivedStar.from_tables(spark, tables_dir("sf0.001"))
+    got = {r["Continent"]: r["total_forecast"] for r in
+           evaluate(star, ["total_forecast"], ["Continent"], Slicers(years=(2023,))).collect()}
+    want = {r["Continent"]: r["f"] for r in star.fact_forecast.where("Year = 2023")
+            .join(star.dim_country, "CountryRegion").groupBy("Continent")
+            .agg(F.sum("ForecastAmount").alias("f")).collect()}
+    assert {k: v for k, v in got.items() if v is not None} == want
+    state = star.dim_geography.first()["State"]
+    row = evaluate(star, ["total_sales", "total_forecast", "forecast_variance"], [],
+                   Slicers(states=(state,))).first()
+    expect = brute_lines(star).where(F.col("State") == state).agg(F.sum("SalesAmount")).first()[0]
+    assert row["total_sales"] == expect and row["total_forecast"] is None and row["forecast_variance"] is None
