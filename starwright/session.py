@@ -55,13 +55,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder and read it back.
 
-    Used for small derived tables (dimensions, offsets) that are both size-checked and joined, so
-    the work behind them runs once and survives executor loss.
+    Used for derived tables (dimensions, key offsets) that are both size-checked and joined: the
+    work behind them runs once, the lineage is cut, and the written table survives executor loss.
+    (A reliable RDD checkpoint would compute the plan a second time to write it.)
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    path = scratch_path(df.sparkSession, f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
