@@ -87,11 +87,13 @@ class IncrementalStar(Star):
 
 
 def current_star(spark: SparkSession, root: str) -> IncrementalStar | None:
+    """The committed version under ``root``, or None before the first refresh."""
     version = sinks.current_version(spark, root)
     return IncrementalStar(spark, root, version) if version else None
 
 
 def default_root(spark: SparkSession, tables_dir: str) -> str:
+    """The refreshed star's home for one input folder when no location is given."""
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     return scratch_path(spark, f"incremental-star-{tag}")
 

@@ -141,6 +141,7 @@ def forecast_reconciliation(spark: SparkSession, tables_dir: str, year: int = 20
 
 
 def forecast_reconciliation_of(star: Star, year: int) -> DataFrame:
+    """(year, forecast, actual, variance, variance_pct) of one year for any star."""
     fc = star.fact_forecast.where(F.col("Year") == year).agg(
         F.sum("ForecastAmount").cast("decimal(28,4)").alias("forecast"))
     start, end = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
@@ -264,6 +265,7 @@ def publish(spark: SparkSession, built: dict[str, DataFrame], root: str,
 
 
 def default_publish_root(spark: SparkSession) -> str:
+    """Where a star is published when no location is given: under the shared checkpoint folder."""
     return scratch_path(spark, "published-star")
 
 
