@@ -274,7 +274,9 @@ def evaluate(star, measures: list[str], by: list[str] | tuple[str, ...] = (),
         out = attach_total(out, "total_sales", keys, "__all")
         out = out.withColumn("sales_pct_of_total",
                              ratio(F.col("total_sales"), F.col("__all"))).drop("__all")
-    one_year = bool(set(by) & YEAR_PINNING) or years_in_scope(star, slicers) == 1
+    # The one-year test is a (tiny) job, so it runs only when a percentage is asked for.
+    one_year = bool(wanted & {"sales_yoy_pct", "forecast_variance_pct"}) and (
+        bool(set(by) & YEAR_PINNING) or years_in_scope(star, slicers) == 1)
     actual0 = F.coalesce(F.col("total_sales"), F.lit(0))
     if need_py:
         out = out.withColumn("sales_yoy", (actual0 - F.col("sales_prior_year")).cast("decimal(29,4)"))
