@@ -62,3 +62,8 @@ def calendar_columns(date: Column) -> list[Column]:
 def iso_text(date: Column) -> Column:
     """ISO ``yyyy-MM-dd`` rendering of a date; null stays null."""
     return F.date_format(date, "yyyy-MM-dd")
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(instant) / 86400).cast("int"))

@@ -26,5 +26,8 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def pct(numerator: Column, denominator: Column, places: int) -> Column:
-    """100 × numerator / denominator, rounded half-even to ``places``."""
-    return F.bround(F.lit(100.0) * ratio(numerator, denominator), places)
+    """100 × numerator / denominator, rounded half-even to ``places``.
+
+    Multiplying first keeps a tie such as 23 of 80 (28.75) exact, so it rounds to the even digit.
+    """
+    return F.bround(ratio(F.lit(100) * numerator, denominator), places)

@@ -1,4 +1,4 @@
-"""Joins of facts to small tables, with a proven size bound before any broadcast."""
+"""Joins of facts to dimensions, with guards against lost or multiplied rows."""
 
 from __future__ import annotations
 
@@ -7,31 +7,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest table (in rows) that is broadcast to every task; larger ones use a shuffle join.
-BROADCAST_ROWS = 250_000
-
 
 class GuardedLookupError(ValueError):
     """A lookup multiplied rows or left rows without a match."""
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1 of them)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-               max_rows: int = BROADCAST_ROWS, null_safe: bool = False) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only when its row count is under the bound.
+               null_safe: bool = False) -> DataFrame:
+    """Join ``big`` to a table that is usually small, such as a dimension.
 
-    Beyond the bound the join stays a shuffle join, which adaptive execution may still convert or
-    split for skew.  ``small`` should be materialised (or cheap) since it is counted first.
-    ``null_safe`` matches nulls to nulls on the key columns.
+    No hint is given: adaptive execution broadcasts ``small`` if its measured size in bytes allows
+    it, and splits skewed keys if not.  ``null_safe`` matches nulls to nulls on the key columns.
     """
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
     if not null_safe:
-        return big.join(side, on, how)
-    renamed = side.withColumnsRenamed({c: f"__r_{c}" for c in on})
+        return big.join(small, on, how)
+    renamed = small.withColumnsRenamed({c: f"__r_{c}" for c in on})
     cond: Column = reduce(lambda a, b: a & b,
                           [big[c].eqNullSafe(renamed[f"__r_{c}"]) for c in on])
     return big.join(renamed, cond, how).drop(*[f"__r_{c}" for c in on])
@@ -42,8 +32,7 @@ def duplicate_keys(dim: DataFrame, on: list[str]) -> DataFrame:
     return dim.groupBy(*on).count().where(F.col("count") > 1)
 
 
-def guarded_lookup(fact: DataFrame, dim: DataFrame, on: list[str], key: str,
-                   max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def guarded_lookup(fact: DataFrame, dim: DataFrame, on: list[str], key: str) -> DataFrame:
     """Left-join ``dim``'s ``key`` onto every fact row, failing if rows multiply or miss.
 
     Rows can only multiply when a key value of ``dim`` repeats, so that is checked on the
@@ -53,7 +42,7 @@ def guarded_lookup(fact: DataFrame, dim: DataFrame, on: list[str], key: str,
     dup = duplicate_keys(dim, on).limit(1).count()
     if dup:
         raise GuardedLookupError(f"lookup on {on} would multiply rows: a key occurs twice in the dimension")
-    joined = join_small(fact, dim.select(*on, key), on, "left", max_rows)
+    joined = join_small(fact, dim.select(*on, key), on, "left")
     missing = joined.agg(F.count_if(F.col(key).isNull()).alias("n")).first()["n"]
     if missing:
         raise GuardedLookupError(f"{missing} rows found no match on {on}")

@@ -26,18 +26,18 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import one_year_later
 from starwright.functions.money import ratio
-from starwright.operators.joins import BROADCAST_ROWS, fits_broadcast, join_small
+from starwright.operators.joins import join_small
 from starwright.operators.quality import side_by_side
 from starwright.schema import STAR_COLUMNS
 
-DATE_ATTRS = [c for c in STAR_COLUMNS["dim_date"] if c != "Date"]
+DATE_ATTRS = list(STAR_COLUMNS["dim_date"])
 GEO_ATTRS = ["City", "State", "CountryRegion", "Continent"]
 PRODUCT_ATTRS = ["ProductName", "Brand", "Category", "Subcategory"]
 CUSTOMER_ATTRS = ["CustomerCode", "CustomerName", "CustomerLabel", "CustomerType", "Education",
                   "Occupation"]
 FORECAST_GRAIN = {"Year", "Brand", "CountryRegion", "Continent"}
 #: Grouping columns that pin a single calendar year.
-YEAR_PINNING = {"Year", "YearQuarter", "MonthYear", "MonthYearSort", "DateKey"}
+YEAR_PINNING = {"Date", "Year", "YearQuarter", "MonthYear", "MonthYearSort", "DateKey"}
 
 MEASURES = ("total_sales", "total_quantity", "total_order_lines", "distinct_customers",
             "sales_prior_year", "sales_yoy", "sales_yoy_pct", "sales_pct_of_total",
@@ -83,12 +83,13 @@ def scoped_products(star, slicers: Slicers) -> DataFrame:
 def scoped_lines(star, by: list[str], slicers: Slicers, shift_years: int = 0) -> DataFrame:
     """Order lines in scope carrying the ``by`` attributes of calendar, geography and product.
 
-    Each dimension is filtered by its slicers and then inner-joined (broadcast when proven small),
-    which both filters the lines and attaches the attributes.  With ``shift_years`` the calendar is
+    Each dimension is filtered by its slicers and then inner-joined, which both filters the lines and attaches the attributes.  With ``shift_years`` the calendar is
     joined on the date moved forward by that many years, so calendar attributes and the year
     slicer describe the shifted date (prior-year measures).
     """
-    lines = star.lines
+    need_geo = slicers.countries is not None or slicers.states is not None or any(
+        c in GEO_ATTRS for c in by)
+    lines = star.lines if need_geo else star.unplaced_lines
     if slicers.years is not None and "OrderYear" in lines.columns:
         # The stored fact is partitioned by order year: prune folders before any join.
         lines = lines.where(F.col("OrderYear").isin(*[y - shift_years for y in slicers.years]))
@@ -96,9 +97,8 @@ def scoped_lines(star, by: list[str], slicers: Slicers, shift_years: int = 0) ->
     if shift_years:
         date = F.add_months(date, 12 * shift_years) if shift_years != 1 else one_year_later(date)
     lines = lines.withColumn("__date", date)
-    need_date = slicers.years is not None or any(c in DATE_ATTRS for c in by)
-    need_geo = slicers.countries is not None or slicers.states is not None or any(
-        c in GEO_ATTRS for c in by)
+    # A shifted date may lie after the calendar, which then leaves the line out.
+    need_date = bool(shift_years) or slicers.years is not None or any(c in DATE_ATTRS for c in by)
     need_product = slicers.brands is not None or any(c in PRODUCT_ATTRS for c in by)
     if need_date:
         cal = scoped_calendar(star, slicers)
@@ -228,15 +228,12 @@ def dimension_frame(star, by: list[str], slicers: Slicers) -> DataFrame:
     """Every combination of dimension members for the ``by`` columns (within the slicers).
 
     Columns of different dimensions are combined as a product of their member lists, which are
-    bounded by the dimensions (years, countries, brands), never by the facts; the product is
-    refused unless both lists are proven small.
+    bounded by the dimensions (years, countries, brands), never by the facts.
     """
     tables = _member_tables(star, slicers, by)
     frame = tables[0]
     for other in tables[1:]:
-        if not (fits_broadcast(frame, BROADCAST_ROWS) and fits_broadcast(other, BROADCAST_ROWS)):
-            raise ValueError("dimension frame too large; use frame='data'")
-        frame = frame.crossJoin(F.broadcast(other))
+        frame = frame.crossJoin(other)
     return frame.select(*by)
 
 

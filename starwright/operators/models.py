@@ -19,7 +19,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.facts import LINE_IDENTITY
 from starwright.operators.joins import join_small
 from starwright.operators.measures import Slicers, scoped_lines
 from starwright.schema import BUSINESS, INDIVIDUAL
@@ -32,7 +31,7 @@ CUSTOMER_FEATURES = ["lines", "log_lines", "quantity_per_line", "amount_per_line
 def customer_behaviour(clean: DataFrame) -> DataFrame:
     """One row per customer with behavioural features from its order lines only."""
     per_day = clean.groupBy("CustomerKey", "OrderDate").agg(F.count(F.lit(1)).alias("__n"))
-    repeats = (clean.groupBy(*LINE_IDENTITY).agg(F.count(F.lit(1)).alias("__copies"))
+    repeats = (clean.groupBy("CustomerKey", "ProductKey", "City", "State", "CountryRegion", "OrderDate", "Quantity", "NetPrice").agg(F.count(F.lit(1)).alias("__copies"))
                .groupBy("CustomerKey").agg(F.sum(F.col("__copies") - 1).alias("__repeats")))
     quarters = (clean.groupBy("CustomerKey", F.year("OrderDate").alias("y"), F.quarter("OrderDate").alias("q"))
                 .agg(F.sum("SalesAmount").alias("__s")))

@@ -82,9 +82,13 @@ def feed_profile_report(df: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("rows"))
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     dtype = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(types[c]))])
-    return per.select("column_name", dtype[F.col("column_name")].alias("dtype"), "nulls",
-                      pct(F.col("nulls"), F.col("rows"), 1).alias("null_percent"),
-                      F.col("distinct_values").cast("bigint").alias("distinct_values"))
+    # An empty feed has no values to count, but still a row for each column.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(per, "column_name", "left").select(
+        "column_name", dtype[F.col("column_name")].alias("dtype"), F.coalesce("nulls", zero).alias("nulls"),
+        pct(F.col("nulls"), F.col("rows"), 1).alias("null_percent"),
+        F.coalesce(F.col("distinct_values").cast("bigint"), zero).alias("distinct_values"))
 
 
 def column_match_rate(df: DataFrame, a: str = "color", b: str = "subcategory") -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.money import ratio
 from starwright.operators import reports
-from starwright.operators.measures import MEASURES, Slicers, evaluate
+from starwright.operators.measures import MEASURES, Slicers, attach_total, evaluate
 from starwright.plans.star import DerivedStar, Star, with_more_ctes
 
 
@@ -157,14 +158,24 @@ def forecast_cell_error(spark: SparkSession, tables_dir: str, year: int = 2023)
     for scenario, view in (("keep", star), ("dedup", _LinesView(star, star.dedup_lines))):
         actual = evaluate(view, ["total_sales"], by, Slicers(years=(year,)))
         joined = cells.join(actual, by, "left").withColumn(
-            "__err", F.abs(F.coalesce(F.col("total_sales"), F.lit(0)) - F.col("ForecastAmount"))
-            / F.col("ForecastAmount"))
+            "__err", ratio(F.abs(F.coalesce(F.col("total_sales"), F.lit(0)) - F.col("ForecastAmount")),
+                           F.col("ForecastAmount")))
         parts.append(joined.agg(F.lit(scenario).alias("scenario"),
                                 F.count(F.lit(1)).alias("cells"),
-                                (F.lit(100.0) * F.avg(F.col("__err").cast("double"))).alias("mape_percent")))
+                                (F.lit(100.0) * F.avg("__err")).alias("mape_percent")))
     return parts[0].unionByName(parts[1])
 
 
+def brand_trend_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's sales in every quarter of the calendar, its share of them, and the change on last year."""
+    found = evaluate(_star(spark, tables_dir), ["total_sales", "sales_prior_year", "sales_yoy", "sales_yoy_pct"],
+                     ["Year", "Quarter", "Brand"], frame="dimension")
+    shared = attach_total(found, "total_sales", ["Year", "Quarter"], "__all")
+    return shared.select("Year", "Quarter", "Brand", "total_sales",
+                         ratio(F.col("total_sales"), F.col("__all")).alias("quarter_share"),
+                         F.col("sales_prior_year").alias("sales_py"), "sales_yoy", "sales_yoy_pct")
+
+
 def measure_evaluator(spark: SparkSession, tables_dir: str, measures=MEASURES,
                       by=("Year", "CountryRegion"), slicers: Slicers = Slicers()) -> DataFrame:
     """Any of the eleven named measures at any grain under any slicers (default: all, by year and country)."""

@@ -6,14 +6,16 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.operators import dimensions as dims
 from starwright.operators import facts
-from starwright.operators.cleaning import FeedChecks, clean_sales_to
+from starwright.operators.cleaning import clean_rows, clean_sales_to, feed_checks, trim_text_columns
 from starwright.functions.text import whitespace_class
 from starwright.schema import STAR_COLUMNS, STAR_TABLES
 from starwright.session import materialize, run_concurrently, scratch_path
-from starwright.sources.feeds import read_feeds
+from starwright.sources.feeds import read_table
+from starwright.sources.sinks import remove_own_folder
 
 
 class Star:
@@ -35,6 +37,11 @@ class Star:
     def lines(self) -> DataFrame:
         return self.fact_sales
 
+    @property
+    def unplaced_lines(self) -> DataFrame:
+        """``lines`` for reports that need no place; GeographyKey may be absent."""
+        return self.lines
+
     def register_views(self) -> None:
         """Make every table visible to SQL under its own name."""
         for name in STAR_TABLES:
@@ -44,20 +51,38 @@ class Star:
 class DerivedStar(Star):
     """The star computed from the raw feeds, table by table on first use.
 
-    The feed is cleaned once into the shared checkpoint folder, with the guards observed on the
-    way; dimensions and facts read that cleaned table.  Dimensions are materialised once
-    (checkpointed) because each is both size-checked and joined.
+    The date guard reads the date column alone; everything else is a lazy plan over the feed, so a
+    report reads only the columns it uses.  Jobs that build the whole star pass ``written=True``:
+    the feed is then cleaned once into the shared checkpoint folder, with the guards observed on the
+    way, and ``discard`` removes that copy at the end.
     """
 
     def __init__(self, sales_feed: DataFrame, forecast_feed: DataFrame,
-                 clean: DataFrame | None = None, checks: FeedChecks | None = None):
-        if clean is None:
-            spark = sales_feed.sparkSession
-            clean, checks = clean_sales_to(
-                sales_feed, scratch_path(spark, f"clean-feed-{uuid.uuid4().hex}"))
-        self.clean: DataFrame = clean
-        self.checks: FeedChecks = checks
+                 written: bool = False):
         self.forecast_feed = forecast_feed
+        self._copies: list[str] = []
+        self._null_places: int | None = None
+        if written:
+            self._copies.append(scratch_path(sales_feed.sparkSession, f"clean-feed-{uuid.uuid4().hex}"))
+            self.clean, checks = clean_sales_to(sales_feed, self._copies[0])
+            self._null_places = checks.null_places or 0
+        else:
+            trimmed = trim_text_columns(sales_feed)
+            feed_checks(trimmed).raise_for_dates()
+            self.clean = clean_rows(trimmed.drop("color"))
+
+    @property
+    def null_places(self) -> int:
+        """Lines without a full place, which the geography lookup refuses."""
+        if self._null_places is None:
+            missing = F.col("City").isNull() | F.col("State").isNull() | F.col("CountryRegion").isNull()
+            self._null_places = self.clean.where(missing).count()
+        return self._null_places
+
+    def discard(self) -> None:
+        """Remove the copies of whole feed-sized tables that this star wrote, once nothing reads them."""
+        while self._copies:
+            remove_own_folder(self.clean.sparkSession, self._copies.pop())
 
     def prepare(self) -> "DerivedStar":
         """Build every dimension and the plan fact now, independent ones concurrently."""
@@ -68,9 +93,8 @@ class DerivedStar(Star):
         return self
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str) -> "DerivedStar":
-        feeds = read_feeds(spark, tables_dir)
-        return cls(feeds["sales_feed"], feeds["forecast_feed"])
+    def from_tables(cls, spark: SparkSession, tables_dir: str, written: bool = False) -> "DerivedStar":
+        return cls(read_table(spark, tables_dir, "sales_feed"), read_table(spark, tables_dir, "forecast_feed"), written)
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -103,12 +127,16 @@ class DerivedStar(Star):
     @cached_property
     def located(self) -> DataFrame:
         """Clean lines with their GeographyKey (feed-order columns kept)."""
-        return facts.attach_geography(self.clean, self.dim_geography, self.checks.null_places or 0)
+        return facts.attach_geography(self.clean, self.dim_geography, self.null_places)
 
     @property
     def lines(self) -> DataFrame:
         return self.located.select(*[c for c in STAR_COLUMNS["fact_sales"] if c != "SalesKey"])
 
+    @property
+    def unplaced_lines(self) -> DataFrame:
+        return self.clean.select(*[c for c in STAR_COLUMNS["fact_sales"] if c not in ("SalesKey", "GeographyKey")])
+
     @cached_property
     def numbered_lines(self) -> DataFrame:
         """The order-line fact as a lazy plan (numbering runs wherever it is used)."""
@@ -122,6 +150,7 @@ class DerivedStar(Star):
         is far cheaper than repeating the numbering shuffle for each use.
         """
         path = scratch_path(self.clean.sparkSession, f"fact-sales-{uuid.uuid4().hex}")
+        self._copies.append(path)
         self.numbered_lines.write.mode("overwrite").parquet(path)
         return self.clean.sparkSession.read.parquet(path)
 
@@ -140,7 +169,7 @@ class DerivedStar(Star):
     def dedup_located(self) -> DataFrame:
         """Clean lines with repeats collapsed to their first copy, with their GeographyKey."""
         survivors = facts.dedup_lines(self.clean)
-        return facts.attach_geography(survivors, self.dim_geography, self.checks.null_places or 0)
+        return facts.attach_geography(survivors, self.dim_geography, self.null_places)
 
     @property
     def dedup_lines(self) -> DataFrame:

@@ -6,10 +6,14 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators import quality
+from starwright.operators import facts, quality
+from starwright.functions.dates import utc_date
+from starwright.functions.money import ratio
 from starwright.operators.cleaning import clean_sales, sort_rows
 from starwright.operators.facts import PLACE
 from starwright.operators.joins import guarded_lookup
@@ -25,8 +29,8 @@ class PublicationRefused(RuntimeError):
     """A built star failed its checks; nothing was published."""
 
 
-def _star(spark: SparkSession, tables_dir: str) -> DerivedStar:
-    return DerivedStar.from_tables(spark, tables_dir)
+def _star(spark: SparkSession, tables_dir: str, written: bool = False) -> DerivedStar:
+    return DerivedStar.from_tables(spark, tables_dir, written)
 
 
 def _ordered(df: DataFrame, *cols: str) -> DataFrame:
@@ -70,12 +74,12 @@ def build_dim_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean order line, repeats kept, numbered in feed order."""
-    return _star(spark, tables_dir).fact_sales
+    return _star(spark, tables_dir).numbered_lines
 
 
 def build_fact_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast summed to year, country and brand, numbered in that order."""
-    return _star(spark, tables_dir).fact_forecast
+    return facts.fact_forecast(read_table(spark, tables_dir, "forecast_feed"))
 
 
 def dedup_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +107,7 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines whose quantity, price or amount is not above zero."""
-    return quality.check_positive(_star(spark, tables_dir).fact_sales)
+    return quality.check_positive(_star(spark, tables_dir).unplaced_lines)
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +123,7 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_sales_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines whose date is not in the calendar."""
     star = _star(spark, tables_dir)
-    return quality.orphan_sales_dates(star.fact_sales, star.dim_date)
+    return quality.orphan_sales_dates(star.numbered_lines, star.dim_date)
 
 
 def classification_crosscheck(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +136,7 @@ def classification_crosscheck(spark: SparkSession, tables_dir: str) -> DataFrame
 def revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per calendar year with a grand total."""
     star = _star(spark, tables_dir)
-    return quality.revenue_by_year(star.lines, star.dim_date)
+    return quality.revenue_by_year(star.unplaced_lines, star.dim_date)
 
 
 def forecast_reconciliation(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
@@ -145,7 +149,7 @@ def forecast_reconciliation_of(star: Star, year: int) -> DataFrame:
     fc = star.fact_forecast.where(F.col("Year") == year).agg(
         F.sum("ForecastAmount").cast("decimal(28,4)").alias("forecast"))
     start, end = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
-    lines = star.lines
+    lines = star.unplaced_lines
     if "OrderYear" in lines.columns:
         lines = lines.where(F.col("OrderYear") == year)
     actual = lines.where((F.col("OrderDate") >= start) & (F.col("OrderDate") < end)).agg(
@@ -157,23 +161,15 @@ def forecast_reconciliation_of(star: Star, year: int) -> DataFrame:
                        - F.lit(1.0)).alias("variance_pct"))
 
 
-def _stored_fact(spark: SparkSession, fact: DataFrame, name: str) -> DataFrame:
-    """Write the fact to a fresh folder in the shared checkpoint area and read it back."""
-    path = scratch_path(spark, f"{name}-{sinks.new_version_id()}")
-    fact.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, revenue and quantity of the clean feed against the stored order-line fact."""
     star = _star(spark, tables_dir)
-    stored = _stored_fact(spark, star.fact_sales, "fact_sales")
-    return quality.reconcile_totals(star.clean, stored)
+    return quality.reconcile_totals(star.clean, star.fact_sales)
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine end-of-run checks and their results."""
-    star = _star(spark, tables_dir)
+    star = _star(spark, tables_dir, written=True)
     return quality.validation_report(star.clean, star.tables())
 
 
@@ -182,7 +178,7 @@ def table_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = read_feeds(spark, tables_dir)
     star = DerivedStar(feeds["sales_feed"], feeds["forecast_feed"])
     named = [("sales_feed", feeds["sales_feed"]), ("forecast_feed", feeds["forecast_feed"])]
-    named += [(n, star.lines if n == "fact_sales" else star.table(n)) for n in STAR_TABLES]
+    named += [(n, star.unplaced_lines if n == "fact_sales" else star.table(n)) for n in STAR_TABLES]
     parts = [df.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows"),
                     F.lit(len(STAR_COLUMNS[n]) if n in STAR_COLUMNS else len(df.columns))
                     .cast("int").alias("columns"))
@@ -199,8 +195,15 @@ GROUP BY d.Year
 
 
 def sql_over_star(spark: SparkSession, tables_dir: str, sql: str = EXAMPLE_QUERY_SQL) -> DataFrame:
-    """Answer SQL text over the star's tables, visible under their own names."""
-    _star(spark, tables_dir).register_views()
+    """Answer SQL text over the published star, whose tables are visible under their own names.
+
+    Reads the star last published for this folder of feeds, and publishes one first if there is none.
+    """
+    root = default_publish_root(spark, tables_dir)
+    if sinks.current_version(spark, root) is None:
+        build_star(spark, tables_dir, root)
+    for name, table in sinks.read_published(spark, root).items():
+        table.createOrReplaceTempView(name)
     return spark.sql(sql)
 
 
@@ -264,31 +267,34 @@ def publish(spark: SparkSession, built: dict[str, DataFrame], root: str,
     return True, counts, version
 
 
-def default_publish_root(spark: SparkSession) -> str:
-    """Where a star is published when no location is given: under the shared checkpoint folder."""
-    return scratch_path(spark, "published-star")
+def default_publish_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the star of a folder of feeds is published when no location is given.
+
+    A folder of its own for each input, under the shared checkpoint folder.
+    """
+    return scratch_path(spark, f"published-star-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}")
 
 
 def publish_star(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """(table_name, rows_written, published): replace the published star only if every constraint holds."""
-    star = _star(spark, tables_dir).prepare()
-    ok, counts, _ = publish(spark, star.tables_to_write(), root or default_publish_root(spark), star.clean)
+    star = _star(spark, tables_dir, written=True).prepare()
+    ok, counts, _ = publish(spark, star.tables_to_write(), root or default_publish_root(spark, tables_dir), star.clean)
+    star.discard()
     return spark.createDataFrame([(n, counts[n], ok) for n in STAR_TABLES],
                                  "table_name string, rows_written bigint, published boolean")
 
 
 def export_star_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """(table_name, rows): write each star table as CSV with a header, after the checks pass."""
-    star = _star(spark, tables_dir)
+    star = _star(spark, tables_dir, written=True)
     tables = star.tables()
     report = quality.validation_report(star.clean, tables)
     if not quality.verdict(report):
         raise PublicationRefused("validation failed; nothing exported")
     folder = folder or scratch_path(spark, "star-csv")
-    paths = sinks.export_csv(tables, folder)
-    parts = [spark.read.option("header", "true").csv(p).agg(
-        F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows")) for n, p in paths.items()]
-    return quality.union_all(parts)
+    sinks.export_csv(tables, folder)
+    return quality.union_all([table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+                              for name, table in tables.items()])
 
 
 def build_star(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -299,9 +305,10 @@ def build_star(spark: SparkSession, tables_dir: str, root: str | None = None,
     constraint or any of the nine end-of-run checks fails on the staged copy.  Returns
     (table_name, rows).
     """
-    star = _star(spark, tables_dir).prepare()
-    root = root or default_publish_root(spark)
+    star = _star(spark, tables_dir, written=True).prepare()
+    root = root or default_publish_root(spark, tables_dir)
     _, staging, staged, rows = stage_and_check(spark, star.tables_to_write(), root, star.clean)
+    star.discard()
     violations, report, counts = summarize_checks(spark, rows)
     if violations or not all(r["passed"] for r in report):
         sinks.remove_own_folder(spark, staging)
@@ -339,7 +346,7 @@ def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: lines, arrival date, order-date range, largest lag and lines over a week late."""
     clean, _ = clean_sales(read_table(spark, tables_dir, "sales_feed"))
-    per = clean.withColumn("__loaded", F.to_date("loaded_at")).groupBy("batch_id").agg(
+    per = clean.withColumn("__loaded", utc_date(F.col("loaded_at"))).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"), F.max("__loaded").alias("loaded_date"),
         F.min("OrderDate").alias("min_order_date"), F.max("OrderDate").alias("max_order_date"),
         F.count_if(F.datediff(F.col("__loaded"), F.col("OrderDate")) > 7).alias("late_rows"))
@@ -347,6 +354,17 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.datediff("loaded_date", "min_order_date").alias("max_lag_days"), "late_rows")
 
 
+def late_line_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order month, the lines and revenue that arrived more than a week after the order date."""
+    clean, _ = clean_sales(read_table(spark, tables_dir, "sales_feed"))
+    late = F.datediff(utc_date(F.col("loaded_at")), F.col("OrderDate")) > 7
+    money = lambda total: F.coalesce(F.sum(total), F.lit(0)).cast("decimal(28,4)")
+    months = clean.groupBy(F.year("OrderDate").alias("Year"), F.month("OrderDate").alias("MonthNumber")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"),
+        money(F.col("SalesAmount")).alias("sales"), money(F.when(late, F.col("SalesAmount"))).alias("late_sales"))
+    return months.select("Year", "MonthNumber", "lines", "late_lines", ratio(F.col("late_lines"), F.col("lines")).alias("late_line_share"),
+                         "sales", "late_sales", ratio(F.col("late_sales"), F.col("sales")).alias("late_sales_share"))
+
 
 # --- Reference SQL (DuckDB, over views named after the feeds) ----------------------------------
 
@@ -360,6 +378,13 @@ BUILD_DIM_YEAR_SQL = with_star("SELECT * FROM dim_year")
 BUILD_FACT_SALES_SQL = with_star("SELECT * FROM fact_sales")
 BUILD_FACT_FORECAST_SQL = with_star("SELECT * FROM fact_forecast")
 
+LATE_LINE_SHARE_BY_MONTH_SQL = f"""
+SELECT *, late_lines / lines AS late_line_share, late_sales::DOUBLE / nullif(sales, 0)::DOUBLE AS late_sales_share FROM (
+  SELECT year(OrderDate)::INTEGER AS Year, month(OrderDate)::INTEGER AS MonthNumber, count(*) AS lines,
+         count(*) FILTER (late) AS late_lines, sum(SalesAmount)::DECIMAL(28,4) AS sales,
+         coalesce(sum(SalesAmount) FILTER (late), 0)::DECIMAL(28,4) AS late_sales
+  FROM (SELECT *, loaded_at::DATE - OrderDate > 7 AS late FROM ({CLEAN_FEED_SQL})) GROUP BY ALL)"""
+
 GUARDED_GEOGRAPHY_LOOKUP_SQL = with_star("""
 SELECT c.batch_id, c.line_no, g.GeographyKey FROM clean c
 JOIN dim_geography g ON c.City = g.City AND c.State = g.State AND c.CountryRegion = g.CountryRegion""")

@@ -8,39 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starwright.schema import (FEED_BATCHES_SCHEMA, FORECAST_FEED_SCHEMA, SALES_FEED_SCHEMA,
-                               SALES_FIELDS)
+from starwright.schema import FEED_BATCHES_SCHEMA, FORECAST_FEED_SCHEMA, SALES_FEED_SCHEMA
 
 _SCHEMAS = {"sales_feed": SALES_FEED_SCHEMA, "forecast_feed": FORECAST_FEED_SCHEMA,
             "feed_batches": FEED_BATCHES_SCHEMA}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split scan over the session's parallelism.
-
-    Parquet splits only at row-group boundaries, so a file with one large row group is read by
-    one task and everything up to the first shuffle would run on one core.  When the scan has
-    fewer partitions than the session's parallelism the rows are redistributed round-robin once;
-    a large input already read by many tasks is left as it is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``; the three feeds are read under their fixed schema.
-
-    The sales feed, the one large table, is spread over the session's parallelism when its scan
-    is under-split (see :func:`spread`).
-    """
+    """Read ``<tables_dir>/<name>.parquet``; the three feeds are read under their fixed schema."""
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
-    df = reader.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    return spread(df) if name == "sales_feed" else df
+    return reader.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
 def read_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -90,7 +69,9 @@ def read_json_arrays(spark: SparkSession, path: str, element_schema: T.ArrayType
 
     Every file is read whole as text by one task and parsed JVM-side with a declared schema (no
     inference), in fail-fast mode, so a malformed file or a value that does not fit its type fails
-    the whole read.  ``posexplode`` yields each element with its 1-based position (``line_no``).
+    the whole read.  So does anything but blank space after the array: each body is parsed as the
+    first of two arrays, the second one empty, which a second value or trailing text would break.
+    ``posexplode`` yields each element with its 1-based position (``line_no``).
     The delivery id (``batch_id``) comes from a ``batch_id=<n>`` folder when the files are laid
     out that way, else from the digits of the file name.  Many files per read are accepted and
     parsed in parallel, one task per file; a single array cannot be split, so very large
@@ -101,16 +82,13 @@ def read_json_arrays(spark: SparkSession, path: str, element_schema: T.ArrayType
         batch_id = F.col("batch_id").cast("long")
     else:
         batch_id = F.regexp_extract(F.col("_metadata.file_path"), batch_id_pattern, 1).cast("long")
-    # The first character after any byte-order mark and blank space; an anchored search, so the
-    # whole file text is never copied.
-    first = F.regexp_extract(F.col("value"), r"^\uFEFF?\s*(\S)", 1)
-    files = text.select(batch_id.alias("batch_id"), F.col("value").alias("body"), first.alias("first"))
-    checked = files.select(
-        "batch_id",
-        F.when(F.col("first") == "[",
-               F.from_json("body", element_schema, {"mode": "FAILFAST"}))
-        .otherwise(F.raise_error(F.lit("delivered file is not a JSON array")))
-        .alias("items"))
+    body = F.regexp_replace("value", r"^\uFEFF", "")
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), T.ArrayType(element_schema), {"mode": "FAILFAST"})
+    opens = F.regexp_extract(body, r"^\s*(\S)", 1) == "["
+    parsed = text.select(batch_id.alias("batch_id"), F.when(opens, pair).alias("pair"))
+    whole = F.col("pair").isNotNull() & (F.size("pair") == 2) & (F.size(F.col("pair")[1]) == 0)
+    checked = parsed.select("batch_id", F.when(whole, F.col("pair")[0]).otherwise(
+        F.raise_error(F.lit("delivered file is not a JSON array alone"))).alias("items"))
     exploded = checked.select("batch_id", F.posexplode("items").alias("pos", "item"))
     return exploded.select("batch_id", (F.col("pos") + 1).cast("long").alias("line_no"), "item.*")
 
@@ -127,8 +105,3 @@ def read_forecast_json(spark: SparkSession, path: str) -> DataFrame:
     rows = read_json_arrays(spark, path, FORECAST_JSON_SCHEMA)
     return rows.select("batch_id", "line_no",
                        *[F.col(key).alias(col) for key, col in FORECAST_JSON_KEYS.items()])
-
-
-def sales_json_columns() -> tuple[str, ...]:
-    """Stored column order of a sales delivery read from JSON."""
-    return ("batch_id", "line_no") + SALES_FIELDS

@@ -128,3 +128,29 @@ def test_checks_all_pass(star):
     report = quality.validation_report(star.clean, star.tables())
     assert quality.verdict(report)
     assert report.count() == 9
+
+
+def test_prior_year_sales_without_a_year_in_view(star):
+    """Only sales of 2008 have a next year in the calendar, whatever the report groups by."""
+    assert evaluate(star, ["sales_prior_year"]).first()["sales_prior_year"] == 400
+    brands = evaluate(star, ["sales_prior_year"], ["Brand"]).collect()
+    assert {r["Brand"]: r["sales_prior_year"] for r in brands} == {"Acme": 200, "Bolt": 200}
+
+
+def test_measures_by_day(star):
+    days = {str(r["Date"]): (r["total_sales"], r["sales_prior_year"]) for r in
+            evaluate(star, ["total_sales", "sales_prior_year"], ["Date"]).collect()}
+    assert days["2009-02-28"] == (Decimal("50.1250"), Decimal("100.2500"))
+    assert days["2009-01-02"] == (None, Decimal("199.7500"))
+
+
+def test_shares_at_a_tie_round_to_the_even_digit(spark):
+    rows = [(None if k < 23 else 1,) for k in range(80)]
+    assert profiling.null_profile(spark.createDataFrame(rows, "x int")).first()["percent"] == 28.8
+
+
+def test_an_empty_feed_still_has_a_profile_of_every_column(spark):
+    feed = fixtures.sales_feed(spark)
+    found = profiling.distinct_profile(feed.limit(0)).collect()
+    assert sorted(r["column_name"] for r in found) == sorted(feed.columns)
+    assert {r["distinct_values"] for r in found} == {0}

@@ -49,3 +49,14 @@ def test_profile_scan_reads_only_needed_columns(spark):
     scan = [line for line in text.splitlines() if "ReadSchema" in line]
     assert scan and all("product_name" not in line for line in scan)
     assert all("customer_key" in line and "name" in line for line in scan)
+
+
+def test_a_report_reads_only_its_columns_and_writes_no_copy_of_the_feed(spark, tmp_path):
+    fixtures.sales_feed(spark).write.parquet(str(tmp_path / "sales_feed.parquet"))
+    fixtures.forecast_feed(spark).write.parquet(str(tmp_path / "forecast_feed.parquet"))
+    star = DerivedStar.from_tables(spark, str(tmp_path))
+    assert not star._copies
+    plan = plan_text(star.unplaced_lines.groupBy("OrderDate").sum("SalesAmount"))
+    schema = plan[plan.index("ReadSchema"):].split("\n")[0]
+    assert all(c in schema for c in ("order_date", "quantity", "net_price"))
+    assert "product_name" not in schema and "city" not in schema

@@ -65,6 +65,7 @@ CASES = [
     (star_jobs.table_manifest, star_jobs.TABLE_MANIFEST_SQL),
     (star_jobs.batch_reconciliation, star_jobs.BATCH_RECONCILIATION_SQL),
     (star_jobs.late_arrival_profile, star_jobs.LATE_ARRIVAL_PROFILE_SQL),
+    (star_jobs.late_line_share_by_month, star_jobs.LATE_LINE_SHARE_BY_MONTH_SQL),
     (star_jobs.classification_crosscheck, star_jobs.CLASSIFICATION_CROSSCHECK_SQL),
     (report_jobs.slice_facts, report_jobs.SLICE_FACTS_SQL),
     (report_jobs.drill_across, report_jobs.DRILL_ACROSS_SQL),

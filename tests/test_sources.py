@@ -47,6 +47,20 @@ def test_a_file_that_is_not_an_array_fails_the_read(spark, tmp_path):
         read_sales_json(spark, str(tmp_path / "in")).collect()
 
 
+@pytest.mark.parametrize("rest", ["[{}]", " trailing text", "]", ",[]", "{}"])
+def test_anything_after_the_array_fails_the_read(spark, tmp_path, rest):
+    # Made-up broken delivery for the test: more text after a good array.
+    write(tmp_path / "in" / "batch_id=1" / "x.json", json.dumps(sales_objects(fixtures.sales_rows())) + rest)
+    with pytest.raises(Exception, match="(?i)not a JSON array|malformed"):
+        read_sales_json(spark, str(tmp_path / "in")).collect()
+
+
+def test_a_byte_order_mark_and_an_empty_array_are_fine(spark, tmp_path):
+    write(tmp_path / "in" / "batch_id=1" / "x.json", "\ufeff" + json.dumps(sales_objects(fixtures.sales_rows())) + "\n")
+    write(tmp_path / "in" / "batch_id=2" / "y.json", "[ ]")
+    assert read_sales_json(spark, str(tmp_path / "in")).count() == 11
+
+
 def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
     # Made-up broken delivery for the test: a quantity that is not a number.
     objs = sales_objects(fixtures.sales_rows())
