@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 #: How the rank files' vocabularies cut a text before encoding.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -200,11 +201,12 @@ def encode_documents(docs: DataFrame, rank_file: bytes, split: str = SPLIT) -> D
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(rank_file, split)
         for batch in batches:
-            coded = map(encoder.encode, batch["text"])
-            batch["token_ids"] = [np.fromstring(ids, np.int32, sep=",") if ids else [] for ids in coded]
-            yield batch
-
-    from pyspark.sql.types import ArrayType, IntegerType, StructType
+            # ids take more room than texts, so they leave in small frames
+            for start in range(0, len(batch), 250):
+                part = batch.iloc[start : start + 250].copy()
+                coded = map(encoder.encode, part["text"])
+                part["token_ids"] = [np.fromstring(ids, np.int32, sep=",") if ids else [] for ids in coded]
+                yield part
 
     schema = StructType([*rest.schema.fields]).add("token_ids", ArrayType(IntegerType()))
     return rest.mapInPandas(encode, schema)
