@@ -18,7 +18,7 @@ from starwright.llm.page_text import extract_text, train_labeller
 from starwright.llm.quality_rules import judge_documents
 
 #: Wanted shares of all tokens, by what the labels say about a document.
-DOMAIN_TARGETS = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
+DOMAIN_TARGETS = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
