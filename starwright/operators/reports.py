@@ -16,6 +16,9 @@ from starwright.operators.measures import Slicers, evaluate, scoped_lines
 from starwright.operators.quality import side_by_side, union_all
 from starwright.schema import BUSINESS
 
+#: The selection reports open with.
+LATEST_YEAR = Slicers(years=(2023,))
+
 
 def slice_facts(star, slicers: Slicers = Slicers()) -> DataFrame:
     """(fact, rows, amount, forecast_valid): what the slicers leave of each fact.
@@ -45,7 +48,7 @@ def drill_across(star, by: list[str] = ("Year", "CountryRegion", "Brand"),
                       F.col("total_forecast").cast("decimal(28,4)").alias("forecast"))
 
 
-def kpi_summary(star, slicers: Slicers = Slicers(years=(2023,))) -> DataFrame:
+def kpi_summary(star, slicers: Slicers = LATEST_YEAR) -> DataFrame:
     """The headline cards under the slicers, as one row."""
     out = evaluate(star, ["total_sales", "total_quantity", "total_order_lines", "distinct_customers",
                           "sales_prior_year", "sales_yoy_pct", "total_forecast",
@@ -79,10 +82,9 @@ def monthly_trend(star, slicers: Slicers = Slicers()) -> DataFrame:
     return chronological_order(out, "month_short", "Year")
 
 
-def _vs_forecast(star, dim_col: str, year: int) -> DataFrame:
+def _vs_forecast(star, dim_col: str, slicers: Slicers) -> DataFrame:
     out = evaluate(star, ["total_sales", "total_forecast", "forecast_variance",
-                          "forecast_variance_pct"], [dim_col], Slicers(years=(year,)),
-                   frame="dimension")
+                          "forecast_variance_pct"], [dim_col], slicers, frame="dimension")
     return out.select(dim_col,
                       F.coalesce(F.col("total_sales"), F.lit(0)).cast("decimal(28,4)").alias("actual"),
                       F.col("total_forecast").cast("decimal(28,4)").alias("forecast"),
@@ -90,14 +92,14 @@ def _vs_forecast(star, dim_col: str, year: int) -> DataFrame:
                       F.col("forecast_variance_pct").alias("variance_pct"))
 
 
-def brand_vs_forecast(star, year: int = 2023) -> DataFrame:
-    """Actual against forecast for every brand of the brand dimension in one year."""
-    return _vs_forecast(star, "Brand", year)
+def brand_vs_forecast(star, slicers: Slicers = LATEST_YEAR) -> DataFrame:
+    """Actual against forecast for every brand in scope, sold or not."""
+    return _vs_forecast(star, "Brand", slicers)
 
 
-def country_vs_forecast(star, year: int = 2023) -> DataFrame:
-    """Actual against forecast for every country of the country dimension in one year."""
-    return _vs_forecast(star, "CountryRegion", year)
+def country_vs_forecast(star, slicers: Slicers = LATEST_YEAR) -> DataFrame:
+    """Actual against forecast for every country in scope, sold to or not."""
+    return _vs_forecast(star, "CountryRegion", slicers)
 
 
 def product_sales(star, slicers: Slicers) -> DataFrame:
@@ -105,12 +107,12 @@ def product_sales(star, slicers: Slicers) -> DataFrame:
             .agg(F.sum("SalesAmount").alias("sales")))
 
 
-def top_products(star, year: int = 2023, n: int = 10) -> DataFrame:
-    """(rank, ProductKey, ProductName, sales, share): the n best sellers of a year.
+def top_products(star, slicers: Slicers = LATEST_YEAR, n: int = 10) -> DataFrame:
+    """(rank, ProductKey, ProductName, sales, share): the n best sellers in scope.
 
-    Shares are of all products sold in the year, taken before the cut; ties rank by ProductKey.
+    Shares are of all sales in scope, taken before the cut; ties rank by ProductKey.
     """
-    per_product = product_sales(star, Slicers(years=(year,)))
+    per_product = product_sales(star, slicers)
     total = per_product.agg(F.sum("sales").alias("__total"))
     top = per_product.orderBy(F.desc("sales"), F.asc("ProductKey")).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
@@ -129,16 +131,16 @@ def customer_sales(star, slicers: Slicers) -> DataFrame:
             .agg(F.sum("SalesAmount").alias("sales")))
 
 
-def top_customers(star, year: int, n: int) -> DataFrame:
-    """The n customers with the largest sales in a year, ties by CustomerKey."""
-    return (customer_sales(star, Slicers(years=(year,)))
+def top_customers(star, slicers: Slicers, n: int) -> DataFrame:
+    """The n customers with the largest sales in scope, ties by CustomerKey."""
+    return (customer_sales(star, slicers)
             .orderBy(F.desc("sales"), F.asc("CustomerKey")).limit(n))
 
 
-def customer_quarter_matrix(star, year: int = 2023, n: int = 10) -> DataFrame:
+def customer_quarter_matrix(star, slicers: Slicers = LATEST_YEAR, n: int = 10) -> DataFrame:
     """The top customers' sales at three levels: total, per quarter, per quarter and category."""
-    top = top_customers(star, year, n).select("CustomerKey")
-    lines = scoped_lines(star, ["Quarter", "Category"], Slicers(years=(year,)))
+    top = top_customers(star, slicers, n).select("CustomerKey")
+    lines = scoped_lines(star, ["Quarter", "Category"], slicers)
     mine = lines.join(F.broadcast(top), "CustomerKey", "left_semi")
     rolled = (mine.rollup("CustomerKey", "Quarter", "Category")
               .agg(F.sum("SalesAmount").alias("sales"), F.grouping_id().alias("__gid"))
@@ -149,9 +151,9 @@ def customer_quarter_matrix(star, year: int = 2023, n: int = 10) -> DataFrame:
     return out.select("CustomerKey", "CustomerLabel", "level", "Quarter", "Category", "sales")
 
 
-def revenue_concentration(star, year: int = 2023, n: int = 10) -> DataFrame:
-    """(total_sales, business_share, top_n_share) of one year's revenue."""
-    per_customer = customer_sales(star, Slicers(years=(year,)))
+def revenue_concentration(star, slicers: Slicers = LATEST_YEAR, n: int = 10) -> DataFrame:
+    """(total_sales, business_share, top_n_share) of the revenue in scope."""
+    per_customer = customer_sales(star, slicers)
     typed = join_small(per_customer, star.dim_customer.select("CustomerKey", "CustomerType"),
                        ["CustomerKey"], "left")
     totals = typed.agg(F.sum("sales").alias("total_sales"),
@@ -210,3 +212,36 @@ def color_family_sales(star) -> DataFrame:
     return joined.groupBy("product_line").agg(
         F.count(F.lit(1)).alias("products"), F.count_distinct("colour").alias("colours"),
         F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(28,4)").alias("sales"))
+
+
+#: The report page's visuals: how each table is computed, and which of its columns label a figure.
+DASHBOARD = {
+    "kpi_cards": (kpi_summary, []),
+    "monthly_trend": (monthly_trend, ["Year", "MonthNumber"]),
+    "brand_vs_forecast": (brand_vs_forecast, ["Brand"]),
+    "country_vs_forecast": (country_vs_forecast, ["CountryRegion"]),
+    "top_products": (top_products, ["rank", "ProductKey", "ProductName"]),
+    "customer_quarter_matrix": (customer_quarter_matrix, ["CustomerKey", "CustomerLabel", "level", "Quarter", "Category"]),
+}
+
+
+def dashboard_tables(star, slicers: Slicers = LATEST_YEAR) -> dict[str, DataFrame]:
+    """Every table behind the report page for one slicer selection."""
+    return {visual: table(star, slicers) for visual, (table, _) in DASHBOARD.items()}
+
+
+def dashboard_figures(star, slicers: Slicers = LATEST_YEAR) -> DataFrame:
+    """(visual, labels, measure, value): every figure on the report page, one per row.
+
+    ``labels`` holds the text of the figure's label columns in the order of ``DASHBOARD``; a
+    subtotal has null for the labels it sums over.
+    """
+    parts = []
+    for visual, table in dashboard_tables(star, slicers).items():
+        labels = DASHBOARD[visual][1]
+        figures = [c for c in table.columns if c not in labels and c != "month_short"]
+        wide = table.select(F.array(*[F.col(c).cast("string") for c in labels]).cast("array<string>").alias("labels"),
+                            *[F.col(c).cast("double").alias(c) for c in figures])
+        parts.append(wide.unpivot("labels", figures, "measure", "value")
+                     .select(F.lit(visual).alias("visual"), "labels", "measure", "value"))
+    return union_all(parts)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starwright.functions.money import ratio
 from starwright.operators import reports
 from starwright.operators.measures import MEASURES, Slicers, attach_total, evaluate
+from starwright.operators.reports import LATEST_YEAR
 from starwright.plans.star import DerivedStar, Star, with_more_ctes
 
 
@@ -102,7 +103,7 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str,
-                slicers: Slicers = Slicers(years=(2023,))) -> DataFrame:
+                slicers: Slicers = LATEST_YEAR) -> DataFrame:
     """The report's headline figures under the slicers."""
     return reports.kpi_summary(_star(spark, tables_dir), slicers)
 
@@ -112,31 +113,31 @@ def monthly_trend(spark: SparkSession, tables_dir: str, slicers: Slicers = Slice
     return reports.monthly_trend(_star(spark, tables_dir), slicers)
 
 
-def brand_vs_forecast(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
-    """Actual against forecast per brand for a year."""
-    return reports.brand_vs_forecast(_star(spark, tables_dir), year)
+def brand_vs_forecast(spark: SparkSession, tables_dir: str, slicers: Slicers = LATEST_YEAR) -> DataFrame:
+    """Actual against forecast per brand."""
+    return reports.brand_vs_forecast(_star(spark, tables_dir), slicers)
 
 
-def country_vs_forecast(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
-    """Actual against forecast per country for a year."""
-    return reports.country_vs_forecast(_star(spark, tables_dir), year)
+def country_vs_forecast(spark: SparkSession, tables_dir: str, slicers: Slicers = LATEST_YEAR) -> DataFrame:
+    """Actual against forecast per country."""
+    return reports.country_vs_forecast(_star(spark, tables_dir), slicers)
 
 
-def top_products(spark: SparkSession, tables_dir: str, year: int = 2023, n: int = 10) -> DataFrame:
-    """The n best-selling products of a year and their shares."""
-    return reports.top_products(_star(spark, tables_dir), year, n)
+def top_products(spark: SparkSession, tables_dir: str, slicers: Slicers = LATEST_YEAR, n: int = 10) -> DataFrame:
+    """The n best-selling products and their shares."""
+    return reports.top_products(_star(spark, tables_dir), slicers, n)
 
 
-def customer_quarter_matrix(spark: SparkSession, tables_dir: str, year: int = 2023,
+def customer_quarter_matrix(spark: SparkSession, tables_dir: str, slicers: Slicers = LATEST_YEAR,
                             n: int = 10) -> DataFrame:
     """Top customers by quarter and category."""
-    return reports.customer_quarter_matrix(_star(spark, tables_dir), year, n)
+    return reports.customer_quarter_matrix(_star(spark, tables_dir), slicers, n)
 
 
-def revenue_concentration(spark: SparkSession, tables_dir: str, year: int = 2023,
+def revenue_concentration(spark: SparkSession, tables_dir: str, slicers: Slicers = LATEST_YEAR,
                           n: int = 10) -> DataFrame:
-    """Share of a year's revenue from business accounts and from the n largest accounts."""
-    return reports.revenue_concentration(_star(spark, tables_dir), year, n)
+    """Share of revenue from business accounts and from the n largest accounts."""
+    return reports.revenue_concentration(_star(spark, tables_dir), slicers, n)
 
 
 def purchase_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,38 +183,9 @@ def measure_evaluator(spark: SparkSession, tables_dir: str, measures=MEASURES,
     return evaluate(_star(spark, tables_dir), list(measures), list(by), slicers)
 
 
-def dashboard_tables(star: Star, slicers: Slicers = Slicers(years=(2023,)), n: int = 10
-                     ) -> dict[str, DataFrame]:
-    """Every table behind the report page for one slicer selection."""
-    year = slicers.years[0] if slicers.years and len(slicers.years) == 1 else None
-    tables = {
-        "kpi_cards": reports.kpi_summary(star, slicers),
-        "monthly_trend": reports.monthly_trend(star, slicers),
-        "brand_vs_forecast": evaluate(star, ["total_sales", "total_forecast", "forecast_variance",
-                                             "forecast_variance_pct"], ["Brand"], slicers,
-                                      frame="dimension"),
-        "top_products": evaluate(star, ["total_sales", "sales_pct_of_total"], ["ProductKey", "ProductName"],
-                                 slicers).orderBy(F.desc("total_sales"), "ProductKey").limit(n),
-    }
-    if year is not None:
-        tables["customer_quarter_matrix"] = reports.customer_quarter_matrix(star, year, n)
-    return tables
-
-
-def dashboard_refresh(spark: SparkSession, tables_dir: str,
-                      slicers: Slicers = Slicers(years=(2023,))) -> DataFrame:
-    """(visual, rows): every report table recomputed for one slicer selection.
-
-    All tables are built from one derived star (dimensions materialised once); the job returns
-    the size of each visual's table.  Use :func:`dashboard_tables` to get the tables themselves.
-    """
-    star = _star(spark, tables_dir)
-    parts = [table.agg(F.lit(name).alias("visual"), F.count(F.lit(1)).alias("rows"))
-             for name, table in dashboard_tables(star, slicers).items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def dashboard_refresh(spark: SparkSession, tables_dir: str, slicers: Slicers = LATEST_YEAR) -> DataFrame:
+    """Every figure of the report page, recomputed for one slicer selection."""
+    return reports.dashboard_figures(_star(spark, tables_dir), slicers)
 
 
 

@@ -154,3 +154,30 @@ def test_an_empty_feed_still_has_a_profile_of_every_column(spark):
     found = profiling.distinct_profile(feed.limit(0)).collect()
     assert sorted(r["column_name"] for r in found) == sorted(feed.columns)
     assert {r["distinct_values"] for r in found} == {0}
+
+
+def test_reports_take_every_slicer(star):
+    acme = Slicers(years=(2009,), brands=("Acme",))
+    rows = [(r["ProductKey"], r["sales"], r["share"]) for r in reports.top_products(star, acme).collect()]
+    assert rows == [(1, Decimal("910.0000"), 1.0)]
+    ohio = reports.revenue_concentration(star, Slicers(years=(2009,), states=("Ohio",)), 1).first()
+    assert ohio["total_sales"] == Decimal("959.8750")
+    assert ohio["business_share"] == pytest.approx(810 / 959.875)
+
+
+def test_dashboard_shows_only_the_selected_country(star):
+    germany = Slicers(years=(2009,), countries=("Germany",))
+    found = {(r["visual"], tuple(r["labels"]), r["measure"]): r["value"]
+             for r in reports.dashboard_figures(star, germany).collect()}
+    assert found["kpi_cards", (), "total_sales"] == 100
+    assert found["kpi_cards", (), "sales_py"] == 100
+    assert found["monthly_trend", ("2008", "6"), "sales"] == 100
+    assert found["monthly_trend", ("2009", "12"), "sales"] == 100
+    assert found["brand_vs_forecast", ("Acme",), "actual"] == 0
+    assert found["brand_vs_forecast", ("Bolt",), "variance"] == 50
+    assert found["country_vs_forecast", ("Germany",), "forecast"] == 75
+    assert found["top_products", ("1", "2", "Laptop B2 Black"), "share"] == 1
+    cells = {labels: value for (visual, labels, _), value in found.items() if visual == "customer_quarter_matrix"}
+    assert cells == {("901", "Business cs8", "0", None, None): 100, ("901", "Business cs8", "1", "4", None): 100,
+                     ("901", "Business cs8", "2", "4", "Computers"): 100}
+    assert not any("United States" in labels for _, labels, _ in found)

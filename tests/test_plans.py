@@ -28,8 +28,8 @@ def stored(spark, tmp_path_factory):
 
 def test_star_jobs_run_without_python(spark, stored):
     frames = [stored.fact_sales, evaluate(stored, list(MEASURES), ["Year", "CountryRegion"]),
-              reports.top_products(stored, 2009, 3), reports.purchase_seasonality(stored),
-              reports.customer_quarter_matrix(stored, 2009, 2)]
+              reports.top_products(stored, Slicers(years=(2009,)), 3), reports.purchase_seasonality(stored),
+              reports.customer_quarter_matrix(stored, Slicers(years=(2009,)), 2)]
     for df in frames:
         text = plan_text(df)
         assert not any(node in text for node in PYTHON_NODES), text
