@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from starwright.schema import BUSINESS, INDIVIDUAL, SALES_FEED_COLUMNS, SALES_FI
 from starwright.sources.feeds import read_table
 
 
+_log = logging.getLogger(__name__)
+
+
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sales_feed")
 
@@ -27,8 +32,13 @@ def _forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean, typed order lines with amount and customer type; fails on bad or day-first dates."""
-    clean, _ = cleaning.clean_sales(_sales(spark, tables_dir))
+    """Clean, typed order lines with amount and customer type; fails on bad or day-first dates.
+
+    Logs on how many rows the dropped colour field was no copy of the subcategory.
+    """
+    clean, checks = cleaning.clean_sales(_sales(spark, tables_dir))
+    _log.log(logging.WARNING if checks.color_differs else logging.INFO,
+             "color differs from subcategory on %d of %d rows", checks.color_differs, checks.rows)
     return clean
 
 

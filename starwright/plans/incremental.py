@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from starwright.functions.customers import contextual_fill
 from starwright.operators import dimensions as dims
 from starwright.operators import facts, quality
-from starwright.operators.cleaning import clean_sales
+from starwright.operators.cleaning import clean_sales_to
 from starwright.operators.joins import join_small
 from starwright.operators.keys import FEED_ORDER_COLS, feed_order_buckets, number_rows
 from starwright.plans.star import Star
@@ -115,7 +115,8 @@ def refresh(spark: SparkSession, sales_feed: DataFrame, forecast_feed: DataFrame
     base = sinks.version_path(root, version)
     segment = os.path.join(root, "fact_sales", f"run={version}")
     rows = join_small(sales_feed, new_batches.select("batch_id"), ["batch_id"], "left_semi")
-    clean, checks = clean_sales(rows)
+    copy = scratch_path(spark, f"new-lines-{version}")
+    clean, checks = clean_sales_to(rows, copy)  # one scan of the feed; all later passes read the copy
 
     # Dimensions: merge new members into the previous version's.
     product_firsts = merge_firsts(prev.product_firsts if prev else None,
@@ -183,6 +184,7 @@ def refresh(spark: SparkSession, sales_feed: DataFrame, forecast_feed: DataFrame
     bad = [f"{r['check']} {r['table_name']}.{r['detail']}: {r['violations']}"
            for r in constraint_violations(checked).where(F.col("violations") > 0).limit(20).collect()]
     totals = quality.reconcile_totals(clean, segment_df).agg(F.bool_and("passed")).first()[0]
+    sinks.remove_own_folder(spark, copy)
     if bad or not totals:
         sinks.remove_own_folder(spark, base)
         sinks.remove_own_folder(spark, segment)

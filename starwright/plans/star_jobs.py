@@ -169,8 +169,10 @@ def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine end-of-run checks and their results."""
-    star = _star(spark, tables_dir, written=True)
-    return quality.validation_report(star.clean, star.tables())
+    star = _star(spark, tables_dir, written=True).prepare()
+    report = quality.validation_report(star.clean, star.tables())
+    star.discard()
+    return report
 
 
 def table_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,15 +288,16 @@ def publish_star(spark: SparkSession, tables_dir: str, root: str | None = None)
 
 def export_star_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """(table_name, rows): write each star table as CSV with a header, after the checks pass."""
-    star = _star(spark, tables_dir, written=True)
-    tables = star.tables()
-    report = quality.validation_report(star.clean, tables)
-    if not quality.verdict(report):
+    star = _star(spark, tables_dir, written=True).prepare()
+    rows = quality.check_rows(star.clean, star.tables()).collect()
+    _, report, counts = summarize_checks(spark, rows)
+    passed = all(check["passed"] for check in report)
+    if passed:
+        sinks.export_csv(star.tables(), folder or scratch_path(spark, "star-csv"))
+    star.discard()
+    if not passed:
         raise PublicationRefused("validation failed; nothing exported")
-    folder = folder or scratch_path(spark, "star-csv")
-    sinks.export_csv(tables, folder)
-    return quality.union_all([table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
-                              for name, table in tables.items()])
+    return spark.createDataFrame([(n, counts[n]) for n in STAR_TABLES], "table_name string, rows bigint")
 
 
 def build_star(spark: SparkSession, tables_dir: str, root: str | None = None,
