@@ -4,6 +4,7 @@
   (never the code, name, education, occupation or key), and is checked against the code rule.
 * The revenue model predicts next year's revenue per country and brand from earlier years, as an
   internal alternative to the delivered forecast, with a backtest on the last observed year.
+* The restock forecast learns each business account's seasonal profile, to plan a year's sales and stock.
 
 Features are per-customer or per-cell aggregates built with grouped Spark aggregations, so the
 model sees one row per customer or cell, never single order lines.
@@ -162,3 +163,34 @@ def forecast_revenue(star, forecast_cells: DataFrame | None = None) -> DataFrame
         out = out.withColumn("delivered_forecast", F.lit(None).cast("double"))
     return out.select("kind", "Year", "CountryRegion", "Brand", "predicted_revenue", "actual",
                       "delivered_forecast")
+
+
+# --- restock forecast -----------------------------------------------------------------------------
+
+def restock_forecast(lines: DataFrame, dim_customer: DataFrame, year: int) -> DataFrame:
+    """(CustomerKey, Quarter, predicted_sales): what each business account will buy in each quarter of ``year``.
+
+    Accounts restock in the same quarters every year, by amounts that vary around their own level, so
+    the prediction is the mean of the same quarter over all years since the account's first order.
+    Only lines dated before ``year`` are read; a quarter without orders counts as 0.
+    """
+    past = lines.where(F.col("OrderDate") < F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+    totals = [F.sum(F.when(F.quarter("OrderDate") == q, F.col("SalesAmount"))).alias(f"q{q}") for q in range(1, 5)]
+    profile = past.groupBy("CustomerKey").agg(F.min(F.year("OrderDate")).alias("first_year"), *totals)
+    business = dim_customer.where(F.col("CustomerType") == BUSINESS).select("CustomerKey")
+    mean = [F.struct(F.lit(q).alias("Quarter"), F.greatest(
+        F.coalesce(F.col(f"q{q}").cast("double"), F.lit(0.0)) / (F.lit(year) - F.col("first_year")), F.lit(0.0))
+        .alias("predicted_sales")) for q in range(1, 5)]
+    return join_small(profile, business, ["CustomerKey"], "left_semi").select("CustomerKey", F.inline(F.array(*mean)))
+
+
+def restock_error(predicted: DataFrame, lines: DataFrame, year: int) -> DataFrame:
+    """(model_error, repeat_error): summed absolute errors of a restock forecast, and of repeating last year."""
+    def quarter_sales(of: int, name: str) -> DataFrame:
+        return (lines.where(F.year("OrderDate") == of).groupBy("CustomerKey", F.quarter("OrderDate").alias("Quarter"))
+                .agg(F.sum("SalesAmount").cast("double").alias(name)))
+
+    both = (predicted.join(quarter_sales(year, "actual"), ["CustomerKey", "Quarter"], "left")
+            .join(quarter_sales(year - 1, "last"), ["CustomerKey", "Quarter"], "left").na.fill(0.0, ["actual", "last"]))
+    return both.agg(F.sum(F.abs(F.col("predicted_sales") - F.col("actual"))).alias("model_error"),
+                    F.sum(F.abs(F.col("last") - F.col("actual"))).alias("repeat_error"))

@@ -307,3 +307,37 @@ def customer_moves(clean: DataFrame) -> DataFrame:
                       F.col("__first.CountryRegion").alias("first_country"),
                       F.col("__latest.City").alias("latest_city"), F.col("__latest.State").alias("latest_state"),
                       F.col("__latest.CountryRegion").alias("latest_country"), "places")
+
+
+#: Attributes of which a dimension keeps one value per key: (table, key, attributes).
+KEPT_ATTRIBUTES = [("dim_product", "ProductKey", ["ProductName", "Brand", "Category", "Subcategory"]),
+                   ("dim_customer", "CustomerKey", ["CustomerCode", "Name", "Education", "Occupation"])]
+
+
+def _conflicts(clean: DataFrame, table: str, key: str, attributes: list[str]) -> DataFrame:
+    """Lines of one dimension whose own attribute isn't the one on their key's first line."""
+    variants = clean.groupBy(key, *attributes).agg(
+        F.min(F.struct(*FEED_ORDER)).alias("position"), F.count(F.lit(1)).alias("lines"), F.sum("SalesAmount").alias("sales"))
+    kept = F.first(F.struct(*attributes)).over(Window.partitionBy(key).orderBy("position"))
+    compared = variants.withColumn("kept", kept)
+    own = [F.struct(F.lit(table).alias("table_name"), F.lit(a).alias("attribute"),
+                    (~F.col(a).eqNullSafe(F.col(f"kept.{a}"))).alias("differs")) for a in attributes]
+    per_key = (compared.select(key, "lines", "sales", F.inline(F.array(*own)))
+               .groupBy("table_name", "attribute", key)
+               .agg(F.sum(F.when(F.col("differs"), F.col("lines"))).alias("lines"),
+                    F.sum(F.when(F.col("differs"), F.col("sales"))).alias("sales")))
+    return per_key.groupBy("table_name", "attribute").agg(
+        F.count("lines").alias("conflicting_keys"), F.coalesce(F.sum("lines"), F.lit(0)).alias("differing_lines"),
+        F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(28,4)").alias("differing_sales"))
+
+
+def attribute_conflicts(clean: DataFrame) -> DataFrame:
+    """Per dimension attribute, the keys, lines and revenue that the star describes differently than delivered.
+
+    Eight rows, also for an empty feed.  Lines are first reduced to the variants of each key, so a
+    customer with a third of all lines costs a few rows.
+    """
+    found = union_all([_conflicts(clean, *kept) for kept in KEPT_ATTRIBUTES])
+    names = clean.sparkSession.createDataFrame([(t, a) for t, _, attributes in KEPT_ATTRIBUTES for a in attributes],
+                                               "table_name string, attribute string")
+    return names.join(found, ["table_name", "attribute"], "left").na.fill(0)

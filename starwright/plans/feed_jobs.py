@@ -458,6 +458,20 @@ def customer_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.customer_moves(clean)
 
 
+def attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and revenue that the star describes differently than delivered, per dimension attribute."""
+    clean, _ = cleaning.clean_sales(_sales(spark, tables_dir))
+    return profiling.attribute_conflicts(clean)
+
+
+#: Each line's own attributes against those on the first line of its product or customer.
+ATTRIBUTE_CONFLICTS_SQL = f"WITH clean AS ({CLEAN_FEED_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{a}' AS attribute, count(DISTINCT {key}) FILTER (differs) AS conflicting_keys, "
+    f"count(*) FILTER (differs) AS differing_lines, coalesce(sum(SalesAmount) FILTER (differs), 0) AS differing_sales "
+    f"FROM (SELECT *, {a} IS DISTINCT FROM first_value({a}) OVER "
+    f"(PARTITION BY {key} ORDER BY loaded_at, batch_id, line_no) AS differs FROM clean)"
+    for table, key, attributes in profiling.KEPT_ATTRIBUTES for a in attributes)
+
 RENAMED_PRODUCTS_SQL = f"""
 SELECT ProductKey, arg_min(ProductName, (loaded_at, batch_id, line_no)) AS first_name,
        arg_max(ProductName, (loaded_at, batch_id, line_no)) AS latest_name, count(DISTINCT ProductName) AS names

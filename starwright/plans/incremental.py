@@ -11,7 +11,7 @@ Layout under ``root``:
 A run finds the deliveries of ``feed_batches`` not in the current ``loaded_batches``, cleans only
 their rows, merges new dimension members (keys of existing places never change; new places and
 new order lines continue from the current maximum keys, numbered in the build's order), rebuilds
-the calendar by whole years and the plan fact, checks everything it adds, and commits by
+the calendar by whole years and the plan fact (without years that sales have not reached), checks everything it adds, and commits by
 appending one pointer row.  A run stopped before that append leaves only folders no version
 refers to, so the next run loads the same deliveries again and every delivery is loaded once.
 
@@ -165,15 +165,18 @@ def refresh(spark: SparkSession, sales_feed: DataFrame, forecast_feed: DataFrame
     counters = segment_df.agg(F.coalesce(F.max("SalesKey"), F.lit(key_start)).cast("long").alias("sales_keys"))
 
     tables = {
-        "dim_date": calendar, "dim_year": None, "dim_geography": geography,
+        "dim_geography": geography,
         "dim_product": product_firsts.select("ProductKey", *PRODUCT_ATTRS),
         "dim_customer": customer_dimension(customer_firsts), "dim_brand": brands,
-        "fact_forecast": facts.fact_forecast(forecast_feed),
         "product_firsts": product_firsts, "customer_firsts": customer_firsts,
         "loaded_batches": loaded, "fact_runs": runs, "counters": counters,
     }
-    for name in ["dim_date", "dim_product", "dim_customer", "dim_brand", "fact_forecast",
-                 "product_firsts", "customer_firsts", "loaded_batches", "fact_runs", "counters"]:
+    tables["dim_date"] = sinks_write_read(spark, calendar, os.path.join(base, "dim_date"))
+    reached = tables["dim_date"].agg(F.max("Year")).first()[0]  # forecasts for later years wait for their sales
+    tables["fact_forecast"] = facts.fact_forecast(
+        forecast_feed.where(F.col("year").isNull() | (F.col("year") <= F.lit(reached))))
+    for name in ["dim_product", "dim_customer", "dim_brand", "fact_forecast", "product_firsts",
+                 "customer_firsts", "loaded_batches", "fact_runs", "counters"]:
         tables[name] = sinks_write_read(spark, tables[name], os.path.join(base, name))
     tables["dim_year"] = sinks_write_read(spark, dims.dim_year(tables["dim_date"]), os.path.join(base, "dim_year"))
     tables["dim_country"] = sinks_write_read(spark, dims.dim_country(geography), os.path.join(base, "dim_country"))

@@ -29,3 +29,12 @@ def sales_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     star = DerivedStar.from_tables(spark, tables_dir)
     return models.forecast_revenue(star, star.fact_forecast)
+
+
+def account_restock_forecast(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
+    """Predicted sales of every business account in each quarter of ``year``, from earlier orders alone.
+
+    ``models.restock_error`` measures such a forecast once the year's orders are known.
+    """
+    star = DerivedStar.from_tables(spark, tables_dir)
+    return models.restock_forecast(star.unplaced_lines, star.dim_customer, year)

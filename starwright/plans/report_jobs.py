@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.money import ratio
-from starwright.operators import reports
+from starwright.operators import growth, reports
 from starwright.operators.measures import MEASURES, Slicers, attach_total, evaluate
 from starwright.operators.reports import LATEST_YEAR
 from starwright.plans.star import DerivedStar, Star, with_more_ctes
@@ -177,6 +177,18 @@ def brand_trend_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("sales_prior_year").alias("sales_py"), "sales_yoy", "sales_yoy_pct")
 
 
+def sales_change_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's change in sales by customers won, lost, growing and shrinking, per customer type."""
+    star = _star(spark, tables_dir)
+    return growth.sales_change_bridge(star.unplaced_lines, star.dim_customer, star.dim_year)
+
+
+def price_volume_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's yearly change in sales, split into price, volume and product range."""
+    star = _star(spark, tables_dir)
+    return growth.price_volume_effects(star.unplaced_lines, star.dim_product, star.dim_year)
+
+
 def measure_evaluator(spark: SparkSession, tables_dir: str, measures=MEASURES,
                       by=("Year", "CountryRegion"), slicers: Slicers = Slicers()) -> DataFrame:
     """Any of the eleven named measures at any grain under any slicers (default: all, by year and country)."""
@@ -354,3 +366,32 @@ SELECT k.Year, k.CountryRegion, c.total_sales, c.total_quantity, c.total_order_l
                                             / f.total_forecast::DOUBLE END AS forecast_variance_pct
 FROM keys k LEFT JOIN cur c USING (Year, CountryRegion) LEFT JOIN py p USING (Year, CountryRegion)
 LEFT JOIN fc f USING (Year, CountryRegion)""")
+
+#: Customers' yearly sales beside the year before, classed by movement.
+SALES_CHANGE_BRIDGE_SQL = with_more_ctes("""
+per AS (SELECT CustomerKey, year(OrderDate) AS Year, sum(SalesAmount) AS s FROM fact_sales GROUP BY ALL),
+pairs AS (
+  SELECT coalesce(a.CustomerKey, b.CustomerKey) AS CustomerKey, coalesce(a.Year, b.Year + 1) AS Year, a.s AS s1, b.s AS s0
+  FROM per a FULL OUTER JOIN per b ON a.CustomerKey = b.CustomerKey AND a.Year = b.Year + 1),
+moved AS (
+  SELECT *, CASE WHEN s0 IS NULL THEN 'won' WHEN s1 IS NULL THEN 'lost' WHEN s1 > s0 THEN 'grown'
+                 WHEN s1 < s0 THEN 'shrunk' ELSE 'same' END AS movement
+  FROM pairs WHERE Year IN (SELECT Year FROM dim_year) AND Year - 1 IN (SELECT Year FROM dim_year))
+SELECT Year, CustomerType, movement, count(*) AS customers, coalesce(sum(s0), 0) AS sales_py, coalesce(sum(s1), 0) AS sales,
+       coalesce(sum(s1), 0) - coalesce(sum(s0), 0) AS sales_change
+FROM moved JOIN dim_customer USING (CustomerKey) GROUP BY ALL""")
+
+#: Products' yearly sales and units beside the year before, split into effects per brand.
+PRICE_VOLUME_EFFECTS_SQL = with_more_ctes("""
+per AS (SELECT ProductKey, year(OrderDate) AS Year, sum(Quantity) AS q, sum(SalesAmount) AS s FROM fact_sales GROUP BY ALL),
+pairs AS (
+  SELECT coalesce(a.ProductKey, b.ProductKey) AS ProductKey, coalesce(a.Year, b.Year + 1) AS Year,
+         a.s AS s1, b.s AS s0, a.q AS q1, b.q AS q0
+  FROM per a FULL OUTER JOIN per b ON a.ProductKey = b.ProductKey AND a.Year = b.Year + 1)
+SELECT Year, Brand, coalesce(sum(s0), 0) AS sales_py, coalesce(sum(s1), 0) AS sales,
+       coalesce(sum((q1 - q0)::DOUBLE * s0::DOUBLE / q0::DOUBLE), 0) AS volume_effect,
+       coalesce(sum(s1::DOUBLE - q1::DOUBLE * s0::DOUBLE / q0::DOUBLE), 0) AS price_effect,
+       coalesce(sum(s1) FILTER (WHERE s0 IS NULL), 0) AS added_sales,
+       coalesce(sum(s0) FILTER (WHERE s1 IS NULL), 0) AS dropped_sales
+FROM pairs JOIN dim_product USING (ProductKey)
+WHERE Year IN (SELECT Year FROM dim_year) AND Year - 1 IN (SELECT Year FROM dim_year) GROUP BY ALL""")

@@ -42,6 +42,7 @@ CASES = [
     (feed_jobs.clean_feed, feed_jobs.CLEAN_FEED_SQL),
     (feed_jobs.renamed_products, feed_jobs.RENAMED_PRODUCTS_SQL),
     (feed_jobs.customer_moves, feed_jobs.CUSTOMER_MOVES_SQL),
+    (feed_jobs.attribute_conflicts, feed_jobs.ATTRIBUTE_CONFLICTS_SQL),
     (star_jobs.build_dim_product, star_jobs.BUILD_DIM_PRODUCT_SQL),
     (star_jobs.build_dim_geography, star_jobs.BUILD_DIM_GEOGRAPHY_SQL),
     (star_jobs.build_dim_customer, star_jobs.BUILD_DIM_CUSTOMER_SQL),
@@ -84,6 +85,8 @@ CASES = [
     (report_jobs.revenue_concentration, report_jobs.REVENUE_CONCENTRATION_SQL),
     (report_jobs.purchase_seasonality, report_jobs.PURCHASE_SEASONALITY_SQL),
     (report_jobs.color_family_sales, report_jobs.COLOR_FAMILY_SALES_SQL),
+    (report_jobs.sales_change_bridge, report_jobs.SALES_CHANGE_BRIDGE_SQL),
+    (report_jobs.price_volume_effects, report_jobs.PRICE_VOLUME_EFFECTS_SQL),
     (report_jobs.forecast_cell_error, report_jobs.FORECAST_CELL_ERROR_SQL),
 ]
 
