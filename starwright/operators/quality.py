@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import join_small, orphan_rows
@@ -33,12 +33,16 @@ def _long(wide: DataFrame, label: str, value: str, names: list[str], cast: str)
     return wide.selectExpr(f"stack({len(names)}, {pairs}) AS ({label}, {value})")
 
 
+def required_columns(table_name: str) -> list[str]:
+    return [c for c in STAR_COLUMNS[table_name] if (table_name, c) not in OPTIONAL_COLUMNS]
+
+
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, violations): nulls in every required column, one scan per table."""
     parts = []
-    for name, cols in STAR_COLUMNS.items():
-        required = [c for c in cols if (name, c) not in OPTIONAL_COLUMNS]
-        counts = tables[name].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+    for name, table in tables.items():
+        required = required_columns(name)
+        counts = table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
         parts.append(_long(counts, "column_name", "violations", required, "BIGINT")
                      .select(F.lit(name).alias("table_name"), "column_name", "violations"))
     return union_all(parts)
@@ -62,11 +66,13 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
+POSITIVE_COLUMNS = ["Quantity", "NetPrice", "SalesAmount"]
+
+
 def check_positive(fact_sales: DataFrame) -> DataFrame:
     """(column_name, violations): order lines whose quantity, price or amount is 0 or below."""
-    cols = ["Quantity", "NetPrice", "SalesAmount"]
-    counts = fact_sales.agg(*[F.count_if(F.col(c) <= 0).alias(c) for c in cols])
-    return _long(counts, "column_name", "violations", cols, "BIGINT")
+    counts = fact_sales.agg(*[F.count_if(F.col(c) <= 0).alias(c) for c in POSITIVE_COLUMNS])
+    return _long(counts, "column_name", "violations", POSITIVE_COLUMNS, "BIGINT")
 
 
 def reference_violations(child: DataFrame, child_col: str, parent: DataFrame,
@@ -91,12 +97,12 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-def sales_totals(lines: DataFrame, prefix: str) -> DataFrame:
-    """Row count, revenue (half-even, 2 places) and quantity of order lines as one row."""
-    return lines.agg(
+def sales_totals(prefix: str) -> list[Column]:
+    """Aggregates for the row count, revenue (half-even, 2 places) and quantity of order lines."""
+    return [
         F.count(F.lit(1)).cast("decimal(38,2)").alias(f"{prefix}rows"),
         F.bround(F.coalesce(F.sum("SalesAmount"), F.lit(0)), 2).cast("decimal(38,2)").alias(f"{prefix}revenue"),
-        F.coalesce(F.sum("Quantity"), F.lit(0)).cast("decimal(38,2)").alias(f"{prefix}quantity"))
+        F.coalesce(F.sum("Quantity"), F.lit(0)).cast("decimal(38,2)").alias(f"{prefix}quantity")]
 
 
 RECONCILE_CHECKS = [("rows", "row count survives the pipeline"),
@@ -106,7 +112,7 @@ RECONCILE_CHECKS = [("rows", "row count survives the pipeline"),
 
 def reconcile_totals(source: DataFrame, stored: DataFrame) -> DataFrame:
     """(check, expected, actual, passed): rows, revenue and quantity of source against stored lines."""
-    both = side_by_side(sales_totals(source, "e_"), sales_totals(stored, "a_"))
+    both = side_by_side(source.agg(*sales_totals("e_")), stored.agg(*sales_totals("a_")))
     rows = [both.select(F.lit(label).alias("check"), F.col(f"e_{m}").alias("expected"),
                         F.col(f"a_{m}").alias("actual")) for m, label in RECONCILE_CHECKS]
     return union_all(rows).withColumn("passed", F.col("expected") == F.col("actual"))
@@ -129,31 +135,41 @@ CHECK_ROW_SCHEMA = ("kind string, table_name string, detail string, rows bigint,
                     "distinct_keys bigint, violations bigint, expected decimal(38,2), actual decimal(38,2)")
 
 
+def fact_measurements(source: DataFrame, fact_sales: DataFrame) -> DataFrame:
+    """Nulls, non-positive values and totals of the order-line fact, in one pass over it."""
+    required = required_columns("fact_sales")
+    found = fact_sales.agg(*[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in required],
+                           *[F.count_if(F.col(c) <= 0).alias(f"low_{c}") for c in POSITIVE_COLUMNS], *sales_totals("a_"))
+    amount = F.lit(None).cast("decimal(38,2)")
+
+    def row(kind: str, detail: str, violations: Column, expected: Column = amount, actual: Column = amount) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit("fact_sales").alias("table_name"), F.lit(detail).alias("detail"),
+                        violations.alias("violations"), expected.alias("expected"), actual.alias("actual"))
+
+    rows = [row("not_null", c, F.col(f"null_{c}")) for c in required]
+    rows += [row("positive", c, F.col(f"low_{c}")) for c in POSITIVE_COLUMNS]
+    rows += [row("reconcile", label, F.lit(None).cast("bigint"), F.col(f"e_{m}"), F.col(f"a_{m}")) for m, label in RECONCILE_CHECKS]
+    return side_by_side(source.agg(*sales_totals("e_")), found).select(F.inline(F.array(*rows)))
+
+
 def check_rows(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Every constraint and end-of-run measurement of a star as rows of one table.
 
-    Kinds: not_null, unique, positive, foreign_key (with violations), reconcile, orphans and
-    accepted.  Collecting it runs all checks as one job, whose independent stages overlap; a
-    filter on ``kind`` prunes the other checks from the plan.
+    Kinds: not_null, unique, positive, foreign_key (with violations), reconcile and accepted.
+    Collecting it runs all checks as one job, whose independent stages overlap.  Besides the checks
+    of its keys and references, the fact is read once.
     """
+    dimensions = {name: table for name, table in tables.items() if name != "fact_sales"}
     parts = [
-        check_not_null(tables).select(F.lit("not_null").alias("kind"), "table_name",
-                                      F.col("column_name").alias("detail"), "violations"),
+        fact_measurements(source, tables["fact_sales"]),
+        check_not_null(dimensions).select(F.lit("not_null").alias("kind"), "table_name",
+                                          F.col("column_name").alias("detail"), "violations"),
         check_unique(tables).select(F.lit("unique").alias("kind"), "table_name",
                                     F.col("key_columns").alias("detail"), "rows", "distinct_keys",
                                     "violations"),
-        check_positive(tables["fact_sales"]).select(
-            F.lit("positive").alias("kind"), F.lit("fact_sales").alias("table_name"),
-            F.col("column_name").alias("detail"), "violations"),
         check_foreign_keys(tables).select(
             F.lit("foreign_key").alias("kind"), F.col("child_table").alias("table_name"),
             F.concat_ws("->", "child_column", "parent_table").alias("detail"), "violations"),
-        reconcile_totals(source, tables["fact_sales"]).select(
-            F.lit("reconcile").alias("kind"), F.lit("fact_sales").alias("table_name"),
-            F.col("check").alias("detail"), "expected", "actual"),
-        orphan_sales_dates(tables["fact_sales"], tables["dim_date"]).agg(
-            F.lit("orphans").alias("kind"), F.lit("fact_sales").alias("table_name"),
-            F.lit("OrderDate").alias("detail"), F.count(F.lit(1)).alias("violations")),
         check_accepted_values(tables["dim_customer"]).select(
             F.lit("accepted").alias("kind"), F.lit("dim_customer").alias("table_name"),
             F.lit("CustomerType").alias("detail"), "expected", "actual"),
@@ -187,8 +203,8 @@ def validation_rows(rows: list) -> list[tuple]:
 
     report = [(r["detail"], r["expected"], r["actual"]) for r in pick("reconcile")]
     report.append(("foreign key violations", 0, sum(r["violations"] or 0 for r in pick("foreign_key"))))
-    report.append(("every sale has a matching calendar day", 0,
-                   sum(r["violations"] or 0 for r in pick("orphans"))))
+    undated = pick("foreign_key", "fact_sales", "OrderDate->dim_date") + pick("not_null", "fact_sales", "OrderDate")
+    report.append(("every sale has a matching calendar day", 0, sum(r["violations"] or 0 for r in undated)))
     report.append(keyed("product keys are unique", "dim_product", "ProductKey"))
     report.append(keyed("customer keys are unique", "dim_customer", "CustomerKey"))
     report.append(keyed("geography is keyed on city+state+country", "dim_geography",
