@@ -2,7 +2,8 @@
 
 Words that occur exactly once in both a notice and a stretch of text are anchors.  The longest run
 of anchors in the same order in both is taken as fixed; the gaps between them are aligned the same
-way.  The share of the notice's words that find a partner is its coverage.
+way.  The share of the notice's words that find a partner is its coverage.  The words that identify a
+license must stand in the text one after another, whatever the coverage.
 """
 
 from __future__ import annotations
@@ -10,43 +11,108 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import product
 from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Wording of common license notices.
-NOTICES = {
+#: Licenses with versions: the names notices call them by, and their versions.
+_VERSIONED = {
+    "Apache": (("Apache License", "Apache Software License"), ("1.0", "1.1", "2.0")),
+    "GPL": (("GNU General Public License", "GNU GPL", "GPL"), ("1.0", "2.0", "3.0")),
+    "LGPL": (("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"), ("2.0", "2.1", "3.0")),
+    "AGPL": (("GNU Affero General Public License", "GNU AGPL", "AGPL"), ("3.0",)),
+    "MPL": (("Mozilla Public License", "MPL"), ("1.0", "1.1", "2.0")),
+    "EPL": (("Eclipse Public License", "EPL"), ("1.0", "2.0")),
+    "BSL": (("Boost Software License",), ("1.0",)),
+}
+_OTHERS = {
+    "MIT": ("MIT License", "MIT-License", "Expat License"),
+    "MIT-0": ("MIT No Attribution License", "MIT No Attribution", "MIT-0"),
+    "BSD": ("BSD License",),
+    "0BSD": ("Zero-Clause BSD License", "BSD Zero Clause License", "0BSD"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD-3-Clause"),
+    "BSD-4-Clause": ("BSD 4-Clause License", "4-Clause BSD License", "Original BSD License", "BSD-4-Clause"),
+    "ISC": ("ISC License",),
+    "Zlib": ("zlib License",),
+    "CC0-1.0": ("CC0", "CC0 1.0", "CC0-1.0", "CC0 1.0 Universal", "Creative Commons Zero", "Creative Commons CC0 1.0 Universal"),
+}
+_CREATIVE_COMMONS = {"BY": ("Attribution",), "NC": ("NonCommercial", "Non-Commercial"), "SA": ("ShareAlike", "Share Alike"),
+                     "ND": ("NoDerivatives", "NoDerivs", "No Derivatives")}
+
+
+def _names() -> Iterator[tuple[str, str]]:
+    """(license, name) for every way to name a license; without its version, it is called by its family."""
+    for family, (names, versions) in _VERSIONED.items():
+        yield from ((family, name) for name in names)
+        for version in versions:
+            for v in {version, version.removesuffix(".0")}:
+                yield from ((f"{family}-{version}", name + between + v)
+                            for name in (*names, family) for between in (" version ", " v", " v. ", " "))
+                yield from ((f"{family}-{version}", code) for code in (f"{family}v{v}", f"{family}-{v}"))
+            yield from ((f"{family}-{version}", f"{family}-{version}-{end}") for end in ("only", "or-later"))
+    for parts in (("BY",), ("BY", "SA"), ("BY", "ND"), ("BY", "NC"), ("BY", "NC", "SA"), ("BY", "NC", "ND")):
+        code = "-".join(parts)
+        spelled = {f"Creative Commons {between.join(words)}" for between in "- "
+                   for words in product(*(_CREATIVE_COMMONS[part] for part in parts))}
+        spelled |= {f"CC {code}", f"CC-{code}", f"CC {' '.join(parts)}"}
+        yield from ((f"CC-{code}", f"{name} License") for name in spelled)
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            yield from ((f"CC-{code}-{version}", f"{name} {version}") for name in spelled)
+            yield f"CC-{code}-{version}", f"CC-{code}-{version}"
+    yield from ((license, name) for license, names in _OTHERS.items() for name in names)
+
+
+#: Longer wordings.  Braces hold the words that tell a license, its variant and its version from others.
+_WORDINGS = {
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "Licensed under the {Apache License, Version 2.0}.",
+        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
     "MIT": (
-        "Released under the MIT License.",
+        "Released under the {MIT License}.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "documentation files (the \"Software\"), {to deal in the Software} without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, {provided that the above copyright notice and this permission notice appear in all copies}.",
     ),
-    "CC-BY-4.0": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "All-rights-reserved": ("All rights reserved.",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",),
+    "Unlicense": ("This is {free and unencumbered software} released into the public domain.",),
+    "All-rights-reserved": ("{All rights reserved}.",),
 }
+_GNU = (
+    "This work is licensed under the {GNU %s, version %s}.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU %s} as published by "
+    "the Free Software Foundation, either {version %s} of the License, or (at your option) any later version.",
+)
+
+
+def _notices() -> dict[str, tuple[str, ...]]:
+    found = {license: list(wordings) for license, wordings in _WORDINGS.items()}
+    for license, name in _names():
+        own = found.setdefault(license, [])
+        own += (start + f" {{{name}}}" for start in ("Licensed under", "Released under", "Distributed under", "under the terms of the"))
+        if name.startswith("Creative Commons"):
+            own.append(f"This work is licensed under a {{{name}}} International License.")
+    for family in ("GPL", "LGPL", "AGPL"):
+        for version in _VERSIONED[family][1]:
+            for name in (n.removeprefix("GNU ") for n in _VERSIONED[family][0] if n.endswith("License")):
+                found[f"{family}-{version}"] += (w % (name, v) for w in _GNU for v in {version, version.removesuffix(".0")})
+    return {license: tuple(dict.fromkeys(wordings)) for license, wordings in found.items()}
+
+
+#: Wordings of common license notices, by license.
+NOTICES = _notices()
 
 _WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 
@@ -103,23 +169,46 @@ def _single(words: list[str], start: int, stop: int) -> dict[str, int]:
 
 
 class Notice:
-    """One wording, with the words by which texts that may hold it are recognised."""
+    """One wording, with the words by which texts that may hold it are recognised.
+
+    Words in braces identify the license; a text without them doesn't hold the notice.
+    """
 
-    def __init__(self, name: str, wording: str, coverage: float):
-        self.name, self.words = name, text_words(wording)
+    def __init__(self, license: str, wording: str, coverage: float):
+        self.license, self.words, self.names = license, [], []
+        for k, part in enumerate(re.split("[{}]", wording)):
+            own = text_words(part)
+            if k % 2:
+                self.names.append((len(self.words), len(self.words) + len(own)))
+            self.words += own
         self.least = ceil(coverage * len(self.words))
         # if this many words are matched, at least one of any `spare` words is
         spare = len(self.words) - self.least + 1
-        self.marks = sorted(range(len(self.words)), key=lambda k: (-len(self.words[k]), k))[:spare]
+        self.marks = ([self.names[0][0]] if self.names else
+                      sorted(range(len(self.words)), key=lambda k: (-len(self.words[k]), k))[:spare])
+
+    def match(self, text: list[str], start: int) -> list[tuple[int, int]]:
+        """`align` around the identifying words, the first of them as in a notice that begins at ``start``."""
+        found, a, c = [], 0, 0
+        for first, stop in self.names:
+            name = self.words[first:stop]
+            places = range(a, len(text)) if found else [start + first]
+            at = next((k for k in places if text[k : k + len(name)] == name), None)
+            if at is None:
+                return []
+            found += [(a + i, c + j) for i, j in align(text[a:at], self.words[c:first])]
+            found += zip(range(at, at + len(name)), range(first, stop), strict=True)
+            a, c = at + len(name), stop
+        return found + [(a + i, c + j) for i, j in align(text[a:], self.words[c:])]
 
     def find(self, words: list[str], places: dict[str, list[int]]) -> list[tuple[int, int, int]]:
         """(matched, first, last) of each occurrence in a text, without overlaps, best first."""
         size, slack = len(self.words), len(self.words) // 4 + 1
-        starts = sorted({max(0, place - k) for k in self.marks for place in places.get(self.words[k], ())})
+        starts = sorted({place - k for k in self.marks for place in places.get(self.words[k], ())})
         found = []
         for start in starts:
             low = max(0, start - slack)
-            matched = align(words[low : start + size + slack], self.words)
+            matched = self.match(words[low : start + size + slack], start - low)
             if len(matched) >= self.least:
                 found.append((len(matched), low + matched[0][0], low + matched[-1][0]))
         kept: list[tuple[int, int, int]] = []
@@ -129,26 +218,35 @@ class Notice:
         return kept
 
 
-def scan_text(text: str | None, notices: list[Notice]) -> list[tuple[str, float, int, int]]:
+def by_mark(wordings: dict[str, tuple[str, ...]], coverage: float) -> dict[str, list[Notice]]:
+    """Notices by each word that marks them."""
+    found: dict[str, list[Notice]] = {}
+    for license, all_of in wordings.items():
+        for notice in (Notice(license, wording, coverage) for wording in all_of):
+            for word in {notice.words[k] for k in notice.marks}:
+                found.setdefault(word, []).append(notice)
+    return found
+
+
+def scan_text(text: str | None, notices: dict[str, list[Notice]]) -> list[tuple[str, float, int, int]]:
     """(license, coverage, first word, last word) of every notice found, in text order.
 
-    Where notices overlap, the one with more matched words stands.
+    ``notices`` come from `by_mark`.  Where notices overlap, the one with more matched words stands.
     """
     lowered = (text or "").lower()
-    likely = [n for n in notices if any(n.words[k] in lowered for k in n.marks)]
-    if not likely:
+    if not any(word in lowered for word in notices):
         return []
-    words = text_words(text)
-    marks, places = {n.words[k] for n in likely for k in n.marks}, {}
+    words, places = text_words(text), {}
     for k, word in enumerate(words):
-        if word in marks:
+        if word in notices:
             places.setdefault(word, []).append(k)
+    likely = dict.fromkeys(notice for word in places for notice in notices[word])
     found = [(matched, notice, first, last) for notice in likely for matched, first, last in notice.find(words, places)]
     kept: list[tuple] = []
-    for one in sorted(found, key=lambda f: (-f[0], -f[0] / len(f[1].words), f[2], f[1].name)):
+    for one in sorted(found, key=lambda f: (-f[0], -f[0] / len(f[1].words), f[2], f[1].license)):
         if all(one[3] < other[2] or one[2] > other[3] for other in kept):
             kept.append(one)
-    return sorted(((n.name, m / len(n.words), a, b) for m, n, a, b in kept), key=lambda f: f[2])
+    return sorted(((n.license, m / len(n.words), a, b) for m, n, a, b in kept), key=lambda f: f[2])
 
 
 def scan_licenses(docs: DataFrame, wordings: dict[str, tuple[str, ...]] = NOTICES, coverage: float = 0.8) -> DataFrame:
@@ -156,10 +254,11 @@ def scan_licenses(docs: DataFrame, wordings: dict[str, tuple[str, ...]] = NOTICE
 
     Whole texts are scanned; words are counted from 0 after lower-casing and without punctuation.  A
     null or empty text holds no notice, so it has no row.  A repeated notice gives a row each time.
+    Words that ``wordings`` has in braces must match whatever the ``coverage``.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        notices = [Notice(name, wording, coverage) for name, all_of in wordings.items() for wording in all_of]
+        notices = by_mark(wordings, coverage)
         for batch in batches:
             rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
                     for found in scan_text(text, notices)]

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starwright.llm.captures import canonical_url, resolve_revisits
-from starwright.llm.license_scan import align, longest_rising, scan_licenses
+from starwright.llm.license_scan import NOTICES, align, by_mark, longest_rising, scan_licenses, scan_text
 from starwright.llm.neighbours import nearest_vectors
 from starwright.llm.page_text import extract_text, page_blocks, train_labeller
 
@@ -26,6 +26,30 @@ def test_licenses(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_licenses_of_similar_wording():
+    # Made-up notices that differ in the few words that name the license.
+    notices = {
+        "Released under the BSD License.": "BSD", "Released under the BSD 3-Clause License.": "BSD-3-Clause",
+        "Released under the MIT No Attribution License.": "MIT-0", "Released under the ISC License.": "ISC",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC0 1.0.": "CC0-1.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "CC-BY-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License.": "GPL",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "Licensed under the Mozilla Public License, version 2.0.": "MPL-2.0",
+        "Licensed under the Apache License, Version 1.1.": "Apache-1.1",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.": "GPL-2.0",
+        "MIT License or not: distributed under the MIT license, a license": "MIT",
+        "Released under the Example License.": None,
+    }
+    known = by_mark(NOTICES, 0.8)
+    for text, name in notices.items():
+        assert [found[0] for found in scan_text(f"Some text. {text} More text.", known)] == [name] * bool(name), text
+
+
 #: A made-up page with everything that isn't article text.
 PAGE = ("<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li>Menu %d</li></ul></nav><div class='ad'>Buy %d</div>"
         "<article><h1>Head &amp; shoulders</h1><p>First  line<br>second <b>bo</b>ld<p>Number %d</article><script>var x='<p>';</script>"
