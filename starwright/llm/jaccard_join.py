@@ -282,7 +282,8 @@ def _compare_families(docs: DataFrame, sets: DataFrame, families: DataFrame, wid
         hashes = WordHashes()
         own = [shingle_set(t, width, hashes) for t in group["text"]]
         same = np.array([len(s) > 0 and fingerprint(s) == node for s, node in zip(own, group["node"], strict=True)])
-        group = group[same & ~group["node"].duplicated()]
+        group = group[same]
+        group = group[~group["node"].duplicated()]
         own = [own[i] for i in group.index]
         if len(own) < 2:
             return pd.DataFrame({"node": [], "root": [], "links": []}).astype("int64")

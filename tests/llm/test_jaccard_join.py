@@ -80,3 +80,12 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_texts_that_share_a_doc_id_keep_their_links(spark):
+    # Made-up texts: two near copies under each doc_id, so both texts meet every node of the family.
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i // 2, " ".join([*words, f"end{i}"])) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(tuple(r) for r in similar_documents(docs, 3, 90).collect())
+    assert found == all_pairs(rows, 3, 90)
