@@ -16,6 +16,7 @@ from starwright.llm.mixing import mix_documents
 from starwright.llm.neighbours import nearest_vectors
 from starwright.llm.page_text import extract_text, train_labeller
 from starwright.llm.quality_rules import judge_documents
+from starwright.llm.vector_duplicates import link_vectors
 
 #: Wanted shares of all tokens, by what the labels say about a document.
 DOMAIN_TARGETS = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
@@ -76,3 +77,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule statistics of every document, and whether it is good enough to keep."""
     return judge_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is at least 0.93."""
+    return link_vectors(read_table(spark, tables_dir, "embeddings"))
