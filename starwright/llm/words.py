@@ -41,6 +41,11 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def hash_words(words: list[bytes]) -> np.ndarray:
+    """The same hashes without a memory, which is faster where most words are rare."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that sums and ranges of them behave like random numbers."""
     x = (x ^ (x >> np.uint64(32))) * _POLY
