@@ -218,6 +218,15 @@ def validation_rows(rows: list) -> list[tuple]:
             for c, e, a in report]
 
 
+def summarize_checks(rows: list) -> tuple[int, list[dict], dict[str, int]]:
+    """(constraint violations, end-of-run report, rows per table) from collected check rows."""
+    violations = sum(r["violations"] or 0 for r in rows if r["kind"] in CONSTRAINT_KINDS)
+    report = [dict(zip(("check", "expected", "actual", "passed"), r)) for r in validation_rows(rows)]
+    counts = {r["table_name"]: r["rows"] for r in rows
+              if r["kind"] == "unique" and r["detail"] == STAR_COLUMNS[r["table_name"]][0]}
+    return violations, report, counts
+
+
 def validation_report(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """The nine end-of-run checks as (check, expected, actual, passed); every check always runs.
 

@@ -1,210 +1,33 @@
-"""Incremental refresh of the published star: load only sales deliveries not yet loaded.
-
-Layout under ``root``:
-
-* ``fact_sales/run=<version>/``  the order lines each run appended (never rewritten)
-* ``versions/<version>/``        the dimensions, the plan fact, and the run's state tables:
-  ``product_firsts`` and ``customer_firsts`` (first-row attributes with their feed position),
-  ``loaded_batches`` (every delivery loaded so far, with its totals), ``fact_runs`` and ``counters``
-* ``_published/``                the pointer table; its newest row names the current version
-
-A run finds the deliveries of ``feed_batches`` not in the current ``loaded_batches``, cleans only
-their rows, merges new dimension members (keys of existing places never change; new places and
-new order lines continue from the current maximum keys, numbered in the build's order), rebuilds
-the calendar by whole years and the plan fact (without years that sales have not reached), checks everything it adds, and commits by
-appending one pointer row.  A run stopped before that append leaves only folders no version
-refers to, so the next run loads the same deliveries again and every delivery is loaded once.
-
-Existing order lines need no re-checking: dimensions only gain members, so references that
-resolved before still resolve, and new surrogate keys start above the old maximum.
-"""
+"""Refresh the published star with the sales deliveries that it doesn't hold yet."""
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.customers import contextual_fill
-from starwright.operators import dimensions as dims
-from starwright.operators import facts, quality
-from starwright.operators.cleaning import clean_sales_to
 from starwright.operators.joins import join_small
-from starwright.operators.keys import FEED_ORDER_COLS, feed_order_buckets, number_rows
-from starwright.plans.star import Star
-from starwright.plans.star_jobs import PublicationRefused, constraint_violations
-from starwright.schema import FEED_ORDER, STAR_COLUMNS
-from starwright.session import scratch_path
-from starwright.sources import sinks
+from starwright.plans.publication import current_star, load_deliveries
+from starwright.plans.star_jobs import default_publish_root
 from starwright.sources.feeds import read_feeds
 
-PRODUCT_ATTRS = ["ProductName", "Brand", "Category", "Subcategory"]
-CUSTOMER_ATTRS = ["CustomerCode", "Name", "Education", "Occupation", "CustomerType"]
-SMALL_TABLES = ["dim_year", "dim_brand", "dim_country", "dim_date", "dim_geography", "dim_product",
-                "dim_customer", "fact_forecast", "product_firsts", "customer_firsts",
-                "loaded_batches", "fact_runs", "counters"]
-
-
-def firsts_with_position(clean: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    """Per key: the attributes of its first row in feed order, and that row's position."""
-    pos = F.struct(*[F.col(c) for c in FEED_ORDER])
-    first = F.min_by(F.struct(*[F.col(a) for a in attrs], pos.alias("__pos")), pos).alias("__f")
-    return clean.groupBy(key).agg(first).select(key, *[F.col(f"__f.{a}").alias(a) for a in attrs],
-                                                F.col("__f.__pos").alias("__pos"))
-
-
-def merge_firsts(old: DataFrame | None, new: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    """Keep, per key, whichever first row comes earlier in feed order."""
-    both = new if old is None else old.unionByName(new)
-    first = F.min_by(F.struct(*[F.col(a) for a in attrs], F.col("__pos")), F.col("__pos")).alias("__f")
-    return both.groupBy(key).agg(first).select(key, *[F.col(f"__f.{a}").alias(a) for a in attrs],
-                                               F.col("__f.__pos").alias("__pos"))
-
-
-def customer_dimension(firsts: DataFrame) -> DataFrame:
-    """dim_customer from first-row attributes: labels counted over the whole dimension, fallbacks."""
-    labelled = dims.with_labels(firsts.select("CustomerKey", *CUSTOMER_ATTRS))
-    return labelled.select(
-        "CustomerKey", "CustomerCode", F.coalesce(F.col("Name"), F.lit("")).alias("CustomerName"),
-        "CustomerLabel", "CustomerType",
-        contextual_fill(F.col("Education"), F.col("CustomerType")).alias("Education"),
-        contextual_fill(F.col("Occupation"), F.col("CustomerType")).alias("Occupation"))
-
-
-class IncrementalStar(Star):
-    """A committed version of an incrementally refreshed star."""
-
-    def __init__(self, spark: SparkSession, root: str, version: str):
-        self.root, self.version = root, version
-        base = sinks.version_path(root, version)
-        for name in SMALL_TABLES:
-            setattr(self, name, spark.read.parquet(os.path.join(base, name)))
-        runs = [r["run"] for r in self.fact_runs.collect()]
-        self.fact_sales = (spark.read.parquet(os.path.join(root, "fact_sales"))
-                           .where(F.col("run").isin(runs)).select(*STAR_COLUMNS["fact_sales"]))
-
-
-def current_star(spark: SparkSession, root: str) -> IncrementalStar | None:
-    """The committed version under ``root``, or None before the first refresh."""
-    version = sinks.current_version(spark, root)
-    return IncrementalStar(spark, root, version) if version else None
-
-
-def default_root(spark: SparkSession, tables_dir: str) -> str:
-    """The refreshed star's home for one input folder when no location is given."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return scratch_path(spark, f"incremental-star-{tag}")
-
-
-def refresh(spark: SparkSession, sales_feed: DataFrame, forecast_feed: DataFrame,
-            feed_batches: DataFrame, root: str) -> DataFrame:
-    """Load the sales deliveries not yet loaded; returns (batch_id, rows_loaded, quantity_loaded)."""
-    prev = current_star(spark, root)
-    announced = (feed_batches.where(F.col("feed") == "sales").groupBy("batch_id")
-                 .agg(F.min("loaded_at").alias("loaded_at")))
-    if prev is not None:
-        announced = announced.join(prev.loaded_batches.select("batch_id"), "batch_id", "left_anti")
-    new_batches = announced.select("batch_id", "loaded_at")
-    empty = spark.createDataFrame([], "batch_id bigint, rows_loaded bigint, quantity_loaded bigint")
-    if new_batches.limit(1).count() == 0:
-        return empty
-
-    version = sinks.new_version_id()
-    base = sinks.version_path(root, version)
-    segment = os.path.join(root, "fact_sales", f"run={version}")
-    rows = join_small(sales_feed, new_batches.select("batch_id"), ["batch_id"], "left_semi")
-    copy = scratch_path(spark, f"new-lines-{version}")
-    clean, checks = clean_sales_to(rows, copy)  # one scan of the feed; all later passes read the copy
-
-    # Dimensions: merge new members into the previous version's.
-    product_firsts = merge_firsts(prev.product_firsts if prev else None,
-                                  firsts_with_position(clean, "ProductKey", PRODUCT_ATTRS),
-                                  "ProductKey", PRODUCT_ATTRS)
-    customer_firsts = merge_firsts(prev.customer_firsts if prev else None,
-                                   firsts_with_position(clean, "CustomerKey", CUSTOMER_ATTRS),
-                                   "CustomerKey", CUSTOMER_ATTRS)
-    places = clean.select("City", "State", "CountryRegion", "Continent").distinct()
-    old_geo = prev.dim_geography if prev else None
-    if old_geo is not None:
-        places = places.join(old_geo, ["City", "State", "CountryRegion", "Continent"], "left_anti")
-    geo_start = old_geo.agg(F.coalesce(F.max("GeographyKey"), F.lit(0))).first()[0] if old_geo else 0
-    new_geo = number_rows(places, "GeographyKey", ["CountryRegion", "State", "City", "Continent"],
-                          buckets=[F.col("CountryRegion")], start=geo_start).select(*STAR_COLUMNS["dim_geography"])
-    geography = new_geo if old_geo is None else old_geo.unionByName(new_geo)
-    geography = sinks_write_read(spark, geography, os.path.join(base, "dim_geography"))
-    brands = clean.select("Brand").distinct()
-    if prev is not None:
-        brands = brands.unionByName(prev.dim_brand).distinct()
-    span = dims.date_span(clean)
-    if prev is not None:
-        span = span.unionByName(prev.dim_date.agg(F.min("Date").alias("first"), F.max("Date").alias("last")))
-        span = span.agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    calendar = dims.dim_date_from_span(span)
-
-    # New order lines, numbered after the current maximum in feed order.
-    key_start = prev.counters.first()["sales_keys"] if prev else 0
-    located = facts.attach_geography(clean, geography, checks.null_places or 0)
-    new_fact = number_rows(located, "SalesKey", FEED_ORDER_COLS, feed_order_buckets(), key_start)
-    new_fact.select(*STAR_COLUMNS["fact_sales"]).write.mode("overwrite").parquet(segment)
-    segment_df = spark.read.parquet(segment)
-
-    per_batch = clean.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows_loaded"), F.sum("Quantity").cast("long").alias("quantity_loaded"),
-        F.sum("SalesAmount").cast("decimal(28,4)").alias("revenue"))
-    loaded_now = (new_batches.join(per_batch, "batch_id", "left")
-                  .select("batch_id", F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
-                          F.coalesce("quantity_loaded", F.lit(0)).cast("long").alias("quantity_loaded"),
-                          F.coalesce("revenue", F.lit(0)).cast("decimal(28,4)").alias("revenue"),
-                          F.lit(version).alias("version")))
-    loaded = loaded_now if prev is None else prev.loaded_batches.unionByName(loaded_now)
-    runs = spark.createDataFrame([(version,)], "run string")
-    if prev is not None:
-        runs = prev.fact_runs.unionByName(runs)
-    counters = segment_df.agg(F.coalesce(F.max("SalesKey"), F.lit(key_start)).cast("long").alias("sales_keys"))
-
-    tables = {
-        "dim_geography": geography,
-        "dim_product": product_firsts.select("ProductKey", *PRODUCT_ATTRS),
-        "dim_customer": customer_dimension(customer_firsts), "dim_brand": brands,
-        "product_firsts": product_firsts, "customer_firsts": customer_firsts,
-        "loaded_batches": loaded, "fact_runs": runs, "counters": counters,
-    }
-    tables["dim_date"] = sinks_write_read(spark, calendar, os.path.join(base, "dim_date"))
-    reached = tables["dim_date"].agg(F.max("Year")).first()[0]  # forecasts for later years wait for their sales
-    tables["fact_forecast"] = facts.fact_forecast(
-        forecast_feed.where(F.col("year").isNull() | (F.col("year") <= F.lit(reached))))
-    for name in ["dim_product", "dim_customer", "dim_brand", "fact_forecast", "product_firsts",
-                 "customer_firsts", "loaded_batches", "fact_runs", "counters"]:
-        tables[name] = sinks_write_read(spark, tables[name], os.path.join(base, name))
-    tables["dim_year"] = sinks_write_read(spark, dims.dim_year(tables["dim_date"]), os.path.join(base, "dim_year"))
-    tables["dim_country"] = sinks_write_read(spark, dims.dim_country(geography), os.path.join(base, "dim_country"))
-
-    # Checks on everything this run adds: the dimensions and the new fact segment.
-    checked = {n: tables[n] for n in STAR_COLUMNS if n != "fact_sales"}
-    checked["fact_sales"] = segment_df
-    bad = [f"{r['check']} {r['table_name']}.{r['detail']}: {r['violations']}"
-           for r in constraint_violations(checked).where(F.col("violations") > 0).limit(20).collect()]
-    totals = quality.reconcile_totals(clean, segment_df).agg(F.bool_and("passed")).first()[0]
-    sinks.remove_own_folder(spark, copy)
-    if bad or not totals:
-        sinks.remove_own_folder(spark, base)
-        sinks.remove_own_folder(spark, segment)
-        raise PublicationRefused(f"refresh refused: {bad or 'totals do not reconcile'}")
-    sinks.point_to(spark, root, version)
-    return tables["loaded_batches"].where(F.col("version") == version).select(
-        "batch_id", "rows_loaded", "quantity_loaded")
 
+def refresh(spark: SparkSession, sales_feed: DataFrame, forecast_feed: DataFrame, feed_batches: DataFrame, root: str) -> DataFrame:
+    """Load the sales deliveries of the log that the star under ``root`` doesn't hold yet.
 
-def sinks_write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a small table of this run and read it back (cutting its lineage)."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    Starts the star if there is none.  Returns (batch_id, rows_loaded, quantity_loaded) of the
+    deliveries loaded by this call; with nothing new it returns no rows and publishes nothing.
+    """
+    new, star = feed_batches.where(F.col("feed") == "sales").select("batch_id").distinct(), current_star(spark, root)
+    if star is not None:
+        new = new.join(star.deliveries.select("batch_id"), "batch_id", "left_anti")
+    if new.isEmpty():
+        return spark.createDataFrame([], "batch_id bigint, rows_loaded bigint, quantity_loaded bigint")
+    star = load_deliveries(spark, root, join_small(sales_feed, new, ["batch_id"], "left_semi"), forecast_feed, new)
+    return star.deliveries.where(F.col("run") == star.version).select("batch_id", "rows_loaded", "quantity_loaded")
 
 
 def incremental_star_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Load the sales deliveries not yet loaded into the incrementally refreshed star."""
+    """Load the sales deliveries that the published star doesn't hold yet."""
     feeds = read_feeds(spark, tables_dir)
     return refresh(spark, feeds["sales_feed"], feeds["forecast_feed"], feeds["feed_batches"],
-                   root or default_root(spark, tables_dir))
+                   root or default_publish_root(spark, tables_dir))

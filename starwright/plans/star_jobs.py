@@ -17,18 +17,15 @@ from starwright.functions.money import ratio
 from starwright.operators.cleaning import clean_sales, sort_rows
 from starwright.operators.facts import PLACE
 from starwright.operators.joins import guarded_lookup
+from starwright.plans.publication import PublicationRefused, current_star, load_deliveries
 from starwright.plans.star import CLEAN_FEED_SQL, DerivedStar, Star, with_more_ctes, with_star
 from starwright.schema import (FOREIGN_KEYS, OPTIONAL_COLUMNS, STAR_COLUMNS, STAR_TABLES,
                                UNIQUE_KEYS)
-from starwright.session import scratch_path
+from starwright.session import lasting_path, scratch_path
 from starwright.sources import sinks
 from starwright.sources.feeds import read_feeds, read_table
 
 
-class PublicationRefused(RuntimeError):
-    """A built star failed its checks; nothing was published."""
-
-
 def _star(spark: SparkSession, tables_dir: str, written: bool = False) -> DerivedStar:
     return DerivedStar.from_tables(spark, tables_dir, written)
 
@@ -202,30 +199,14 @@ def sql_over_star(spark: SparkSession, tables_dir: str, sql: str = EXAMPLE_QUERY
     Reads the star last published for this folder of feeds, and publishes one first if there is none.
     """
     root = default_publish_root(spark, tables_dir)
-    if sinks.current_version(spark, root) is None:
+    if current_star(spark, root) is None:
         build_star(spark, tables_dir, root)
-    for name, table in sinks.read_published(spark, root).items():
-        table.createOrReplaceTempView(name)
+    current_star(spark, root).register_views()
     return spark.sql(sql)
 
 
 # --- publication ---------------------------------------------------------------------------------
 
-def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """(check, table_name, detail, violations) of the four constraint checks, in one table."""
-    nn = quality.check_not_null(tables).select(F.lit("not_null").alias("check"), "table_name",
-                                               F.col("column_name").alias("detail"), "violations")
-    uq = quality.check_unique(tables).select(F.lit("unique").alias("check"), "table_name",
-                                             F.col("key_columns").alias("detail"), "violations")
-    pos = quality.check_positive(tables["fact_sales"]).select(
-        F.lit("positive").alias("check"), F.lit("fact_sales").alias("table_name"),
-        F.col("column_name").alias("detail"), "violations")
-    fk = quality.check_foreign_keys(tables).select(
-        F.lit("foreign_key").alias("check"), F.col("child_table").alias("table_name"),
-        F.concat_ws("->", "child_column", "parent_table").alias("detail"), "violations")
-    return quality.union_all([nn, uq, pos, fk])
-
-
 def stage_and_check(spark: SparkSession, built: dict[str, DataFrame], root: str,
                     source: DataFrame | None) -> tuple[str, str, dict[str, DataFrame], list]:
     """Write a new version under ``root`` (unpublished) and run every check on the staged copy.
@@ -242,15 +223,6 @@ def stage_and_check(spark: SparkSession, built: dict[str, DataFrame], root: str,
     return version, staging, staged, rows
 
 
-def summarize_checks(spark: SparkSession, rows: list) -> tuple[int, list, dict[str, int]]:
-    """(constraint violations, end-of-run report rows, rows per table) from collected check rows."""
-    violations = sum(r["violations"] or 0 for r in rows if r["kind"] in quality.CONSTRAINT_KINDS)
-    report = [dict(zip(("check", "expected", "actual", "passed"), r)) for r in quality.validation_rows(rows)]
-    counts = {r["table_name"]: r["rows"] for r in rows
-              if r["kind"] == "unique" and r["detail"] == STAR_COLUMNS[r["table_name"]][0]}
-    return violations, report, counts
-
-
 def publish(spark: SparkSession, built: dict[str, DataFrame], root: str,
             source: DataFrame | None = None) -> tuple[bool, dict[str, int], str]:
     """Stage, check, reconcile and (only if everything holds) publish a built star.
@@ -259,7 +231,7 @@ def publish(spark: SparkSession, built: dict[str, DataFrame], root: str,
     this call) is removed and the pointer is not touched, so the published star is unchanged.
     """
     version, staging, _, rows = stage_and_check(spark, built, root, source)
-    violations, report, counts = summarize_checks(spark, rows)
+    violations, report, counts = quality.summarize_checks(rows)
     reconciled = all(r["passed"] for r in report if r["check"] in
                      {label for _, label in quality.RECONCILE_CHECKS})
     if violations or not reconciled:
@@ -272,17 +244,26 @@ def publish(spark: SparkSession, built: dict[str, DataFrame], root: str,
 def default_publish_root(spark: SparkSession, tables_dir: str) -> str:
     """Where the star of a folder of feeds is published when no location is given.
 
-    A folder of its own for each input, under the shared checkpoint folder.
+    A folder of its own for each input, under the folder that ``spark.checkpoint.dir`` names, so that
+    later sessions find it.
     """
-    return scratch_path(spark, f"published-star-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}")
+    return lasting_path(spark, f"published-star-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}")
+
+
+def _rows_per_table(spark: SparkSession, star: Star) -> dict[str, int]:
+    counts = [star.table(n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows")) for n in STAR_TABLES]
+    return {r["table_name"]: r["rows"] for r in quality.union_all(counts).collect()}
 
 
 def publish_star(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """(table_name, rows_written, published): replace the published star only if every constraint holds."""
-    star = _star(spark, tables_dir, written=True).prepare()
-    ok, counts, _ = publish(spark, star.tables_to_write(), root or default_publish_root(spark, tables_dir), star.clean)
-    star.discard()
-    return spark.createDataFrame([(n, counts[n], ok) for n in STAR_TABLES],
+    feeds = read_feeds(spark, tables_dir)
+    try:
+        star = load_deliveries(spark, root or default_publish_root(spark, tables_dir), feeds["sales_feed"], feeds["forecast_feed"], afresh=True)
+        counts = _rows_per_table(spark, star)
+    except PublicationRefused:
+        counts = {}
+    return spark.createDataFrame([(n, counts.get(n, 0), bool(counts)) for n in STAR_TABLES],
                                  "table_name string, rows_written bigint, published boolean")
 
 
@@ -290,7 +271,7 @@ def export_star_csv(spark: SparkSession, tables_dir: str, folder: str | None = N
     """(table_name, rows): write each star table as CSV with a header, after the checks pass."""
     star = _star(spark, tables_dir, written=True).prepare()
     rows = quality.check_rows(star.clean, star.tables()).collect()
-    _, report, counts = summarize_checks(spark, rows)
+    _, report, counts = quality.summarize_checks(rows)
     passed = all(check["passed"] for check in report)
     if passed:
         sinks.export_csv(star.tables(), folder or scratch_path(spark, "star-csv"))
@@ -308,17 +289,10 @@ def build_star(spark: SparkSession, tables_dir: str, root: str | None = None,
     constraint or any of the nine end-of-run checks fails on the staged copy.  Returns
     (table_name, rows).
     """
-    star = _star(spark, tables_dir, written=True).prepare()
-    root = root or default_publish_root(spark, tables_dir)
-    _, staging, staged, rows = stage_and_check(spark, star.tables_to_write(), root, star.clean)
-    star.discard()
-    violations, report, counts = summarize_checks(spark, rows)
-    if violations or not all(r["passed"] for r in report):
-        sinks.remove_own_folder(spark, staging)
-        failed = [r["check"] for r in report if not r["passed"]]
-        raise PublicationRefused(f"star refused: failed checks {failed}, constraint violations {violations}")
-    sinks.point_to(spark, root, staging.rstrip("/").split("/")[-1])
-    sinks.export_csv(staged, csv_folder or scratch_path(spark, "star-csv"))
+    feeds = read_feeds(spark, tables_dir)
+    star = load_deliveries(spark, root or default_publish_root(spark, tables_dir), feeds["sales_feed"], feeds["forecast_feed"], afresh=True)
+    sinks.export_csv(star.tables(), csv_folder or scratch_path(spark, "star-csv"))
+    counts = _rows_per_table(spark, star)
     return spark.createDataFrame([(n, counts[n]) for n in STAR_TABLES], "table_name string, rows bigint")
 
 

@@ -73,6 +73,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A path that later sessions find again, directly under the folder that ``spark.checkpoint.dir`` names.
+
+    Spark gives each session a folder of its own for checkpoints; a session without the setting has
+    only that one, and what it publishes there is lost to the next.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return os.path.join(configured, name) if configured else scratch_path(spark, name)
+
+
 def run_concurrently(tasks: dict, workers: int = 4) -> dict:
     """Run independent zero-argument callables that each submit Spark jobs, from several threads.
 

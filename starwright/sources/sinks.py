@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.cleaning import iso_date_columns
@@ -56,29 +58,50 @@ def read_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
             for name in STAR_TABLES}
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest published version under ``root``, or None when nothing is published yet."""
-    path = os.path.join(root, POINTERS)
+POINTER_SCHEMA = "seq long, version string, runs array<string>, customer_runs array<string>, sales_keys long, place_keys long"
+
+
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or None if its folder doesn't exist yet."""
     try:
-        pointers = spark.read.schema("seq long, version string").json(path)
-        row = pointers.orderBy(F.desc("seq")).limit(1).first()
-    except Exception as err:  # no pointer table yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        return read()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return row["version"] if row else None
 
 
-def point_to(spark: SparkSession, root: str, version: str) -> None:
-    """Publish ``version`` by appending one pointer row (one committed file)."""
-    seq = time.time_ns()
-    spark.createDataFrame([(seq, version)], "seq long, version string").coalesce(1).write.mode(
-        "append").json(os.path.join(root, POINTERS))
+def _pointers(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_if_present(lambda: spark.read.schema(POINTER_SCHEMA).json(os.path.join(root, POINTERS)))
+
 
+def current_pointer(spark: SparkSession, root: str) -> Row | None:
+    """The newest pointer under ``root``, or None when nothing is published yet."""
+    pointers = _pointers(spark, root)
+    return None if pointers is None else pointers.orderBy(F.desc("seq")).limit(1).first()
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest published version under ``root``, or None when nothing is published yet."""
+    pointer = current_pointer(spark, root)
+    return pointer["version"] if pointer else None
 
-def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
-    version = current_version(spark, root)
-    return read_tables(spark, version_path(root, version)) if version else None
+
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """Every version ever published under ``root``."""
+    pointers = _pointers(spark, root)
+    return [] if pointers is None else [r["version"] for r in pointers.select("version").distinct().collect()]
+
+
+def point_to(spark: SparkSession, root: str, version: str, runs: list[str] | None = None, customer_runs: list[str] | None = None,
+             sales_keys: int = 0, place_keys: int = 0) -> None:
+    """Publish ``version`` by appending one pointer (one committed file).
+
+    ``runs`` hold its order lines and ``customer_runs`` its customer records, by default ``version``
+    alone; the last two numbers are the highest keys of order lines and places ever used.
+    """
+    row = (time.time_ns(), version, runs or [version], customer_runs or [version], sales_keys, place_keys)
+    spark.createDataFrame([row], POINTER_SCHEMA).coalesce(1).write.mode("append").json(os.path.join(root, POINTERS))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -90,33 +113,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def export_csv(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each table as UTF-8 CSV with a header, as a new export that replaces the last one.
+    """Write each table as UTF-8 CSV with a header into ``folder/<table>``, replacing what was there.
 
-    Each export is a complete new folder ``folder/versions/<version>/<table>``; once every table
-    is written, one pointer row makes it the current export (:func:`current_export`).  Earlier
-    exports are superseded, not deleted, so a reader never sees a half-written export.  Dates are
-    written as yyyy-MM-dd, booleans as true/false, decimals in plain notation; null is an empty
-    field and an empty string a quoted empty field.  Returns the folder of each table.
+    Dates are written as yyyy-MM-dd, booleans as true/false, decimals in plain notation; null is an
+    empty field and an empty string a quoted empty field.  Returns the folder of each table.
     """
-    spark = next(iter(tables.values())).sparkSession
-    version = new_version_id()
-    base = version_path(folder, version)
-
     def write(name: str) -> str:
-        path = os.path.join(base, name)
+        path = os.path.join(folder, name)
         (iso_date_columns(tables[name].select(*STAR_COLUMNS[name])).write.mode("overwrite")
          .option("header", "true").option("encoding", "UTF-8").option("quoteAll", "false")
          .option("escape", '"').csv(path))
         return path
 
-    paths = run_concurrently({name: (lambda n=name: write(n)) for name in STAR_TABLES})
-    point_to(spark, folder, version)
-    return paths
-
-
-def current_export(spark: SparkSession, folder: str) -> dict[str, str] | None:
-    """The table folders of the current CSV export under ``folder``."""
-    version = current_version(spark, folder)
-    if version is None:
-        return None
-    return {name: os.path.join(version_path(folder, version), name) for name in STAR_TABLES}
+    return run_concurrently({name: (lambda n=name: write(n)) for name in tables})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators import reports
 from starwright.plans import feed_jobs, report_jobs, star_jobs
+from starwright.plans.publication import current_star
 from starwright.plans.star import DerivedStar
 from starwright.schema import STAR_COLUMNS, STAR_TABLES
 from starwright.sources import sinks
@@ -34,8 +35,10 @@ def test_duplicate_verdict_matches_its_parts(spark):
 def test_csv_export_reads_back_exactly(spark, tmp_path):
     star = DerivedStar.from_tables(spark, tables_dir(FOLDER))
     tables = star.tables()
-    paths = sinks.export_csv(tables, str(tmp_path / "csv"))
-    assert sinks.current_export(spark, str(tmp_path / "csv")) == paths
+    twice = {name: tables[name].unionByName(tables[name]) for name in STAR_TABLES}
+    sinks.export_csv(twice, str(tmp_path / "csv"))
+    paths = sinks.export_csv(tables, str(tmp_path / "csv"))  # replaces the first export
+    assert sorted(p.name for p in (tmp_path / "csv").iterdir()) == sorted(STAR_TABLES)
     for name in STAR_TABLES:
         original = tables[name].select(*STAR_COLUMNS[name])
         back = spark.read.schema(original.schema).option("header", "true").csv(paths[name])
@@ -59,7 +62,7 @@ def test_build_star_publishes_the_derived_tables(spark, tmp_path):
     path = tables_dir(FOLDER)
     root, csv = str(tmp_path / "star"), str(tmp_path / "csv")
     counts = {r["table_name"]: r["rows"] for r in star_jobs.build_star(spark, path, root, csv).collect()}
-    published = sinks.read_published(spark, root)
+    published = current_star(spark, root).tables()
     derived = DerivedStar.from_tables(spark, path)
     for name in STAR_TABLES:
         assert counts[name] == published[name].count()
@@ -67,7 +70,7 @@ def test_build_star_publishes_the_derived_tables(spark, tmp_path):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     first = sinks.current_version(spark, root)
     star_jobs.build_star(spark, path, root, csv)
-    again = sinks.read_published(spark, root)
+    again = current_star(spark, root).tables()
     assert sinks.current_version(spark, root) != first
     for name in STAR_TABLES:
         assert again[name].exceptAll(published[name]).count() == 0, name

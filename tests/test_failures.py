@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starwright.operators import cleaning, quality
 from starwright.operators.facts import PLACE
 from starwright.operators.joins import GuardedLookupError, guarded_lookup
+from starwright.plans.publication import current_star
 from starwright.plans.star import DerivedStar
 from starwright.plans.star_jobs import publish
 from starwright.sources import sinks
@@ -98,7 +99,7 @@ def test_refused_publication_keeps_the_old_star(spark, tmp_path):
     assert sinks.current_version(spark, root) == first
     again, _, second = publish(spark, good.tables(), root, good.clean)
     assert again and second != first
-    published = sinks.read_published(spark, root)
+    published = current_star(spark, root).tables()
     assert published["fact_sales"].exceptAll(good.fact_sales).count() == 0
 
 
