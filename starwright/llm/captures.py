@@ -55,6 +55,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     and the values differ, and then headers are the revisit's own and body is null.  Weak and strong
     ETags of the same value match.  Of responses at the same time the largest capture_id counts as
     latest; one at the revisit's own time counts as earlier.
+    Repeated rows of a revisit give a row each; of responses that share a capture_id the largest by
+    headers and body counts.
     """
     columns = ["capture_id", "url", "captured_at", "status", "headers", "body"]
     rows = captures.select(*columns).where(F.col("status").isin(200, 304))
@@ -68,11 +70,12 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("page", "slot").orderBy("captured_at", F.desc("full"), "capture_id")
     matched = (light.withColumn("own", F.last(stamp, ignorenulls=True).over(so_far)).where("not full")
                .join(carried, ["page", "slot"])
-               .select("capture_id", F.coalesce("own", "carried")["capture_id"].alias("response_id")))
+               .groupBy("capture_id").agg(F.max(F.coalesce("own", "carried")["capture_id"]).alias("response_id")))
 
     revisits = rows.where("status = 304").select("capture_id", "url", "captured_at", F.coalesce("headers", F.array()).alias("fresh"))
     stored = rows.where("status = 200").select(F.col("capture_id").alias("response_id"),
                                                F.coalesce("headers", F.array()).alias("stored"), "body")
+    stored = stored.groupBy("response_id").agg(F.max(F.struct("stored", "body")).alias("last")).select("response_id", "last.*")
     joined = revisits.join(matched, "capture_id", "left").join(stored, "response_id", "left")
 
     def differs(name: str) -> Column:

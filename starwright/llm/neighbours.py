@@ -126,7 +126,7 @@ def nearest_vectors(table: DataFrame, every: int = 100, k: int = 10, routed: flo
     ``table`` needs vec_id and embedding (array of float or double).  Vectors that are null, zero,
     of another length than most, or hold null or non-finite numbers take no part.  Returns query_id,
     rank (from 1), vec_id and score, the Euclidean distance in double precision; ties go to the
-    smaller vec_id.  Of equal vectors only the k + 1 smallest vec_ids can be among the nearest, so
+    smaller vec_id.  Of rows that share a vec_id the one with the smallest vector counts.  Of equal vectors only the k + 1 smallest vec_ids can be among the nearest, so
     only they are compared, and a vector that a third of the table repeats costs no more than another.
     """
     spark = table.sparkSession
@@ -135,6 +135,7 @@ def nearest_vectors(table: DataFrame, every: int = 100, k: int = 10, routed: flo
     usable = (table.select("vec_id", vector.alias("vector")).where("vec_id is not null and vector is not null")
               .where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
               .where(F.exists("vector", lambda x: x != 0)))
+    usable = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     usable = usable.where(F.size("vector") == (sizes["size"] if sizes else 0))
     equal = Window.partitionBy("vector").orderBy("vec_id")

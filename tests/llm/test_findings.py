@@ -111,3 +111,16 @@ def test_revisits(spark):
         2: (1, "resolved", "one"), 4: (3, "resolved", "two"), 5: (3, "changed", None), 6: (None, "no response", None),
         7: (None, "no response", None), 8: (None, "no response", None)}
     assert sorted(map(tuple, found[2].headers)) == [("Content-Length", "3"), ("Date", "new"), ("etag", 'W/"1"')]
+
+
+def test_repeated_rows_give_no_repeated_findings(spark):
+    table = spark.createDataFrame([(k, [float(k), 1.0], 0) for k in range(12)], "vec_id long, embedding array<double>, rank int")
+    nearest = [r.vec_id for r in nearest_vectors(table.union(table)).orderBy("rank").collect()]
+    assert nearest == list(range(1, 11))
+
+    # Made-up captures of one page: a response and a revisit, each stored twice.
+    rows = [(1, "http://a.org/", 100, 200, [("ETag", "x")], "text"), (2, "http://a.org/", 200, 304, [("ETag", "x")], None)] * 2
+    captures = spark.createDataFrame(rows, "capture_id long, url string, s long, status int, headers array<struct<name:string,value:string>>, body string")
+    found = resolve_revisits(captures.withColumn("captured_at", F.timestamp_seconds("s"))).collect()
+    assert [(r.capture_id, r.response_id, r.body) for r in found] == [(2, 1, "text")] * 2
+    assert resolve_revisits(captures.limit(0).withColumn("captured_at", F.timestamp_seconds("s"))).count() == 0
