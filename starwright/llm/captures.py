@@ -75,7 +75,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     revisits = rows.where("status = 304").select("capture_id", "url", "captured_at", F.coalesce("headers", F.array()).alias("fresh"))
     stored = rows.where("status = 200").select(F.col("capture_id").alias("response_id"),
                                                F.coalesce("headers", F.array()).alias("stored"), "body")
-    stored = stored.groupBy("response_id").agg(F.max(F.struct("stored", "body")).alias("last")).select("response_id", "last.*")
+    stored = stored.repartition("response_id").groupBy("response_id").agg(F.max(F.struct("stored", "body")).alias("last")).select("response_id", "last.*")
     joined = revisits.join(matched, "capture_id", "left").join(stored, "response_id", "left")
 
     def differs(name: str) -> Column:
