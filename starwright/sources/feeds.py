@@ -89,7 +89,8 @@ def read_json_arrays(spark: SparkSession, path: str, element_schema: T.ArrayType
     whole = F.col("pair").isNotNull() & (F.size("pair") == 2) & (F.size(F.col("pair")[1]) == 0)
     checked = parsed.select("batch_id", F.when(whole, F.col("pair")[0]).otherwise(
         F.raise_error(F.lit("delivered file is not a JSON array alone"))).alias("items"))
-    exploded = checked.select("batch_id", F.posexplode("items").alias("pos", "item"))
+    # Spark guards a plain posexplode with a filter on the array's size, which would parse every file again.
+    exploded = checked.select("batch_id", F.posexplode_outer("items").alias("pos", "item")).where("pos is not null")
     return exploded.select("batch_id", (F.col("pos") + 1).cast("long").alias("line_no"), "item.*")
 
 
