@@ -1,14 +1,17 @@
 """Licenses, page text, neighbours and web captures against known or brute-force results."""
 
 import datetime as dt
+import os
+import tracemalloc
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starwright.llm.captures import canonical_url, resolve_revisits
 from starwright.llm.license_scan import NOTICES, align, by_mark, longest_rising, scan_licenses, scan_text
 from starwright.llm.neighbours import nearest_vectors
-from starwright.llm.page_text import extract_text, page_blocks, train_labeller
+from starwright.llm.page_text import BlockFeatures, article_texts, extract_text, page_blocks, train_labeller
 
 
 def test_alignment():
@@ -66,6 +69,48 @@ def test_page_text(spark):
     assert train_labeller(pages.limit(0)) is None
 
 
+#: Made-up parts of a page: a menu, an article with a list and a table, and the foot.
+MENU = "<ul>%s</ul>" % "".join(f"<li><a href='/{name}'>{name}</a></li>" for name in ("Home", "News", "Sport", "Travel"))
+SAID = "The board said on Monday that the new line will open after the trials end, and that fares stay the same."
+ARTICLE = (f"<h1>New line opens in May</h1><p>{SAID}</p><ul><li>Two trains an hour</li><li>Ten stops</li></ul><p>{SAID} {SAID}</p>"
+           f"<table><tr><th>Year</th><th>Cost</th></tr><tr><td>2019</td><td>12 million</td></tr></table><p>{SAID}</p>")
+FOOT = "<a href='/privacy'>Privacy</a> | <a href='/terms'>Terms</a>"
+
+
+@pytest.fixture(scope="module")
+def labeller(spark):
+    return train_labeller(spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet")))
+
+
+@pytest.mark.parametrize("page", [
+    f"<nav>{MENU}</nav><article>{ARTICLE}</article><footer>{FOOT}</footer>",
+    f"<nav>{MENU}</nav><div class='story'>{ARTICLE}</div><footer>{FOOT}</footer>",
+    f"<div>{MENU}</div><div>{ARTICLE}</div><div>{FOOT}</div>",
+    f"<div class='cookie-notice'><p>We use cookies.</p></div><main>{ARTICLE}<form><p>Get our letter</p></form></main>",
+    f"<main>{ARTICLE}<section class='comments'><p>{SAID}</p><p>I agree with this.</p></section></main><aside><p>{SAID}</p></aside>",
+])
+def test_articles_in_known_and_unknown_markup(labeller, page):
+    found = article_texts([page_blocks(page)], labeller, BlockFeatures(labeller.known))
+    assert found == ["\n\n".join(block.text for block in page_blocks(ARTICLE))]
+
+
+def test_long_page_among_short_ones_needs_little_memory(labeller):
+    long = page_blocks("<article><table>" + "<tr><td>one two</td></tr>" * 20_000 + "</table></article>")
+    short = page_blocks(f"<article>{ARTICLE}</article>")
+    tracemalloc.start()
+    found = article_texts([short] * 300 + [long], labeller, BlockFeatures(labeller.known))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[300].count("one two") == 20_000 and len(set(found[:300])) == 1 and peak < 200e6
+
+
+def test_pages_with_nulls_repeats_and_clashing_columns(spark, labeller, odd_tables):
+    pages = spark.read.parquet(os.path.join(odd_tables, "pages.parquet"))
+    clashing = pages.withColumn("text", F.lit(1)).withColumn("n_chars", F.lit("x"))
+    found = extract_text(clashing, labeller)
+    assert found.count() == pages.count() and found.where("text is null or n_chars <> length(text)").count() == 0
+
+
 def test_neighbours_against_all_distances(spark):
     random = np.random.default_rng(4)
     centres = random.normal(size=(12, 16))
