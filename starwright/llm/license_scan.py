@@ -3,7 +3,8 @@
 Words that occur exactly once in both a notice and a stretch of text are anchors.  The longest run
 of anchors in the same order in both is taken as fixed; the gaps between them are aligned the same
 way.  The share of the notice's words that find a partner is its coverage.  The words that identify a
-license must stand in the text one after another, whatever the coverage.
+license must stand in the text one after another, whatever the coverage.  A notice may name further
+licenses ("MIT or Apache-2.0"), and one that is denied ("not released under") isn't a notice.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import product
+from itertools import islice, product
 from math import ceil
 
 import pandas as pd
@@ -65,6 +66,12 @@ def _names() -> Iterator[tuple[str, str]]:
     yield from ((license, name) for license, names in _OTHERS.items() for name in names)
 
 
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met")
+_BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials")
 #: Longer wordings.  Braces hold the words that tell a license, its variant and its version from others.
 _WORDINGS = {
     "Apache-2.0": (
@@ -78,9 +85,12 @@ _WORDINGS = {
         "documentation files (the \"Software\"), {to deal in the Software} without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
+    "BSD": (_BSD,),
+    "BSD-2-Clause": (f"{_BSD}: {_BSD_CLAUSES} {{provided with the distribution. This software is provided by}}",),
+    "BSD-3-Clause": (
+        f"{_BSD}: {_BSD_CLAUSES} provided with the distribution. {{Neither the name of}} the copyright holder nor the names of "
+        "its contributors may be used to endorse or promote products derived from this software without specific prior "
+        "written permission.",
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
@@ -94,7 +104,13 @@ _GNU = (
     "This work is licensed under the {GNU %s, version %s}.",
     "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU %s} as published by "
     "the Free Software Foundation, either {version %s} of the License, or (at your option) any later version.",
+    "{GNU %s Version %s}, Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim "
+    "copies of this license document, but changing it is not allowed.",
 )
+#: Tag by which source files name their license.
+_TAG = "SPDX-License-Identifier"
+#: Words that may stand between two licenses of one notice, and words that deny a notice after them.
+_JOINING, _DENYING = {"and", "or", "the", "under", "either", "both", "also", "with"}, {"not", "never", "neither", "no", "cannot"}
 
 
 def _notices() -> dict[str, tuple[str, ...]]:
@@ -102,6 +118,7 @@ def _notices() -> dict[str, tuple[str, ...]]:
     for license, name in _names():
         own = found.setdefault(license, [])
         own += (start + f" {{{name}}}" for start in ("Licensed under", "Released under", "Distributed under", "under the terms of the"))
+        own += (f"{{{_TAG}: {code}}}" for code in (license, name) if " " not in code)
         if name.startswith("Creative Commons"):
             own.append(f"This work is licensed under a {{{name}}} International License.")
     for family in ("GPL", "LGPL", "AGPL"):
@@ -201,6 +218,14 @@ class Notice:
             a, c = at + len(name), stop
         return found + [(a + i, c + j) for i, j in align(text[a:], self.words[c:])]
 
+    def named_at(self, words: list[str], at: int) -> int:
+        """Number of words of the license's name, if it stands at a place of a text; else 0."""
+        if len(self.names) != 1:
+            return 0
+        name = self.words[slice(*self.names[0])]
+        name = name[name[0] == _TAG.lower() :]
+        return len(name) if words[at : at + len(name)] == name else 0
+
     def find(self, words: list[str], places: dict[str, list[int]]) -> list[tuple[int, int, int]]:
         """(matched, first, last) of each occurrence in a text, without overlaps, best first."""
         size, slack = len(self.words), len(self.words) // 4 + 1
@@ -228,10 +253,35 @@ def by_mark(wordings: dict[str, tuple[str, ...]], coverage: float) -> dict[str,
     return found
 
 
+def _denied(lowered: str, words: list[str], first: int) -> bool:
+    """Whether one of the three words before a notice denies it, in the same sentence."""
+    before = [k for k in range(max(0, first - 3), first) if words[k] in _DENYING]
+    if not before:
+        return False
+    ends = [found.span() for found in islice(_WORD.finditer(lowered), before[-1], first + 1)]
+    return not re.search(r"[.!?;:]|\n\s*\n", lowered[ends[0][1] : ends[-1][0]])
+
+
+def _joined(words: list[str], last: int, notices: list[Notice]) -> Iterator[tuple[int, Notice, int, int]]:
+    """Licenses named right after a notice that ends at ``last``: "and the GPL", "or Apache-2.0"."""
+    while True:
+        at = last + 1
+        while at < len(words) and words[at] in _JOINING:
+            at += 1
+        if not {"and", "or"} & set(words[last + 1 : at]):
+            return
+        size, notice = max(((n.named_at(words, at), n) for n in notices), key=lambda f: f[0], default=(0, None))
+        if not size:
+            return
+        last = at + size - 1
+        yield size, notice, at, last
+
+
 def scan_text(text: str | None, notices: dict[str, list[Notice]]) -> list[tuple[str, float, int, int]]:
     """(license, coverage, first word, last word) of every notice found, in text order.
 
-    ``notices`` come from `by_mark`.  Where notices overlap, the one with more matched words stands.
+    ``notices`` come from `by_mark`.  Where notices overlap, the one with more matched words stands.  A license
+    that is only named after another's notice has the coverage 1.
     """
     lowered = (text or "").lower()
     if not any(word in lowered for word in notices):
@@ -246,7 +296,13 @@ def scan_text(text: str | None, notices: dict[str, list[Notice]]) -> list[tuple[
     for one in sorted(found, key=lambda f: (-f[0], -f[0] / len(f[1].words), f[2], f[1].license)):
         if all(one[3] < other[2] or one[2] > other[3] for other in kept):
             kept.append(one)
-    return sorted(((n.license, m / len(n.words), a, b) for m, n, a, b in kept), key=lambda f: f[2])
+    kept = [one for one in kept if not _denied(lowered, words, one[2])]
+    rows = [(n.license, m / len(n.words), a, b) for m, n, a, b in kept]
+    for _, notice, _, last in kept:
+        if notice.names:
+            rows += ((n.license, 1.0, a, b) for _, n, a, b in _joined(words, last, list(likely))
+                     if all(b < other[2] or a > other[3] for other in rows))
+    return sorted(rows, key=lambda f: f[2])
 
 
 def scan_licenses(docs: DataFrame, wordings: dict[str, tuple[str, ...]] = NOTICES, coverage: float = 0.8) -> DataFrame:

@@ -53,6 +53,26 @@ def test_licenses_of_similar_wording():
         assert [found[0] for found in scan_text(f"Some text. {text} More text.", known)] == [name] * bool(name), text
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Released under the MIT License and the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+    ("This code is not released under the MIT License.", []),
+    ("It is not. Released under the MIT License.", ["MIT"]),
+    ("// SPDX-License-Identifier: MIT\nint main", ["MIT"]),
+    ("# SPDX-License-Identifier: Apache-2.0 OR MIT", ["Apache-2.0", "MIT"]),
+    ("# SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>\n"
+     " Everyone is permitted to copy and distribute verbatim copies\n of this license document, but changing it is not allowed.", ["GPL-3.0"]),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+     "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+     "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+     "the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the "
+     "copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
+     "without specific prior written permission.", ["BSD-3-Clause"]),
+])
+def test_joined_denied_tagged_and_full_licenses(text, names):
+    assert [found[0] for found in scan_text(text, by_mark(NOTICES, 0.8))] == names
+
+
 #: A made-up page with everything that isn't article text.
 PAGE = ("<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li>Menu %d</li></ul></nav><div class='ad'>Buy %d</div>"
         "<article><h1>Head &amp; shoulders</h1><p>First  line<br>second <b>bo</b>ld<p>Number %d</article><script>var x='<p>';</script>"
