@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that go on, with all their
 columns.  ``run`` writes every stage's result to the shared checkpoint folder and reads it again for
-the next one, so a lost executor costs at most one stage's tasks.  Documents are told apart by doc_id;
+the next one, so a lost executor costs at most one stage's tasks; then it deletes the result before.  Documents are told apart by doc_id;
 rows without one don't pass the first stage.
 """
 
@@ -67,6 +67,8 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the table ``documents``."""
     scratch, docs = Scratch(spark), read_table(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, tables_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        before, docs = docs, scratch.save(stage(spark, docs, tables_dir))
+        if number:
+            scratch.drop(before)
     return docs
