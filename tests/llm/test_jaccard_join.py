@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from starwright.llm.jaccard_join import similar_documents
+from starwright.llm.jaccard_join import SizePlan, join_keys, similar_documents
 
 SCHEMA = "doc_id long, text string, node string, links int"
 
@@ -89,3 +90,13 @@ def test_texts_that_share_a_doc_id_keep_their_links(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = sorted(tuple(r) for r in similar_documents(docs, 3, 90).collect())
     assert found == all_pairs(rows, 3, 90)
+
+
+def test_sets_without_common_shingles_seldom_share_keys():
+    # Made-up sets: random numbers, so that no two of them have a shingle in common.
+    pick, plan = np.random.default_rng(5), SizePlan(80)
+    sets = [np.unique(pick.integers(2**64, size=pick.integers(15, 80), dtype=np.uint64)) for _ in range(4000)]
+    keys = [np.unique(join_keys(own, plan, np.zeros(0, np.uint64))) for own in sets]
+    found, holders = np.unique(np.concatenate(keys), return_counts=True)
+    shared = found[holders > 1]
+    assert sum(np.isin(own, shared).any() for own in keys) < 0.01 * len(sets)
