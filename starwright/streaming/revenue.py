@@ -1,15 +1,15 @@
 """Keep revenue, quantity and order lines per order month current while deliveries arrive.
 
-Deliveries are Parquet files with the sales_feed schema, landing in one folder.  The stream reads
-one delivery per micro-batch, cleans it with the same rules as the batch build (and stops with an
-error on a date those rules reject), and folds it into a running aggregate per (year, month).  No
-watermark is used: the state holds one row per calendar month, so it stays small however late a
-line arrives, and no line is ever dropped.
-
-Progress and state live in the checkpoint folder.  Every micro-batch appends the complete
-aggregate to the result table tagged with its epoch, and readers take the newest epoch
-(:func:`read_result`).  A batch replayed after a stop appends the same rows for the same epoch,
-so nothing is counted twice and nothing already written is deleted.
+Deliveries are Parquet files with the sales_feed schema, landing in one folder or in folders below it.
+The stream takes them in order of arrival, cleans them with the same rules as the batch build (and
+stops with an error on a date those rules reject), and adds to the result table what each delivery
+brings per (year, month).  Deliveries that wait together share a micro-batch, so a long backlog
+doesn't cost one batch each.  However late a line arrives, it counts in its own month.
+
+Progress lives in the checkpoint folder.  Every row of the result table names its delivery and is
+tagged with the epoch of its micro-batch; readers add up the deliveries (:func:`read_result`).  A
+batch replayed after a stop appends the same rows for the same epoch, which readers take once, so
+nothing is counted twice and nothing already written is deleted.
 """
 
 from __future__ import annotations
@@ -33,38 +33,41 @@ def checked_order_date(text) -> "F.Column":
         .otherwise(parse_month_first(date))
 
 
+#: What tells the rows of the result table apart.
+UPDATE_KEY = ["epoch", "loaded_at", "batch_id", "year", "month"]
+
+
 def monthly_revenue(lines: DataFrame) -> DataFrame:
-    """(year, month, sales, quantity, lines) of raw sales rows, batch or streaming."""
-    dated = lines.select(checked_order_date(F.col("order_date")).alias("d"),
+    """(loaded_at, batch_id, year, month, sales, quantity, lines): what each delivery's raw sales rows bring."""
+    dated = lines.select("loaded_at", "batch_id", checked_order_date(F.col("order_date")).alias("d"),
                          F.col("quantity").cast("int").alias("q"),
                          line_amount(F.col("quantity").cast("int"), money(F.col("net_price"))).alias("amount"))
-    return dated.groupBy(F.year("d").alias("year"), F.month("d").alias("month")).agg(
+    return dated.groupBy("loaded_at", "batch_id", F.year("d").alias("year"), F.month("d").alias("month")).agg(
         F.sum("amount").cast("decimal(28,4)").alias("sales"),
         F.sum("q").cast("long").alias("quantity"),
         F.count(F.lit(1)).alias("lines"))
 
 
 def start_monthly_revenue(spark: SparkSession, deliveries: str, checkpoint: str, result: str,
-                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream over the delivery folder; ``result`` receives the current aggregate."""
+                          files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
+    """Start the stream over the delivery folder; ``result`` receives an update for each delivery."""
     source = (spark.readStream.schema(SALES_FEED_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(deliveries))
+              .option("maxFilesPerTrigger", files_per_batch)
+              .option("recursiveFileLookup", "true").parquet(deliveries))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(result)
+        monthly_revenue(batch).withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(result)
 
-    writer = (monthly_revenue(source).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(publish))
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_result(spark: SparkSession, result: str) -> DataFrame:
-    """The current monthly aggregate: the rows of the newest epoch (one per year and month)."""
-    rows = spark.read.parquet(result)
-    latest = rows.agg(F.max("epoch").alias("__latest"))
-    current = rows.join(F.broadcast(latest), rows["epoch"] == latest["__latest"])
-    return current.select("year", "month", "sales", "quantity", "lines").distinct()
+    """The current monthly aggregate: all deliveries' updates added up, one row per year and month."""
+    updates = spark.read.parquet(result).dropDuplicates(UPDATE_KEY)
+    return updates.groupBy("year", "month").agg(
+        F.sum("sales").cast("decimal(28,4)").alias("sales"), F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines"))
 
 
 def run_monthly_revenue(spark: SparkSession, deliveries: str, checkpoint: str, result: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.sources.feeds import read_forecast_json, read_sales_json
-from starwright.streaming.revenue import run_monthly_revenue
+from starwright.streaming.revenue import read_result, run_monthly_revenue
 from tests import fixtures
 
 
@@ -96,3 +96,16 @@ def test_stream_stops_on_a_rejected_date(spark, tmp_path):
     bad.coalesce(1).write.mode("append").parquet(deliveries)
     with pytest.raises(Exception, match="order date rejected"):
         run_monthly_revenue(spark, deliveries, str(tmp_path / "ckpt"), str(tmp_path / "out"))
+
+
+def test_waiting_deliveries_share_a_batch_and_update_the_result_each(spark, tmp_path):
+    feed, deliveries, out = fixtures.sales_feed(spark), str(tmp_path / "in"), str(tmp_path / "out")
+    for n in range(1, 4):
+        feed.withColumn("batch_id", F.lit(n).cast("long")).coalesce(1).write.parquet(f"{deliveries}/{n}")
+    result = run_monthly_revenue(spark, deliveries, str(tmp_path / "ckpt"), out)
+    assert result.agg(F.sum("lines")).first()[0] == 33
+    updates = spark.read.parquet(out)
+    assert [r[0] for r in updates.select("epoch").distinct().collect()] == [0]
+    assert sorted(r[0] for r in updates.select("batch_id").distinct().collect()) == [1, 2, 3]
+    updates.where("batch_id = 2").write.mode("append").parquet(out)  # as after a replayed batch
+    assert read_result(spark, out).agg(F.sum("lines")).first()[0] == 33
