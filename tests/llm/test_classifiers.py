@@ -12,7 +12,7 @@ from starwright.llm import language_model
 from starwright.llm.language_model import CLASSES, WINDOW, AttentionModel, KeyTable, score_documents
 from starwright.llm.byte_pairs import read_rank_file
 from starwright.llm.mixing import mix_documents
-from starwright.llm.quality_rules import judge_documents, rule_counts
+from starwright.llm.quality_rules import fit_forest, judge_documents, rule_counts
 from starwright.llm.words import WordHashes
 
 
@@ -76,6 +76,18 @@ def test_quality_of_odd_rows(spark, odd_rows):
     assert [r.kept for r in judge_documents(odd_rows, labels).orderBy("doc_id").collect()] == [False] * 5
 
 
+def test_every_labelled_document_shapes_the_quality_threshold(spark):
+    # Made-up statistics: 12,000 good rows close together, and a few bad ones that lie apart.
+    rows = spark.range(12_000).selectExpr("1 as quality", "array(0.5 + id % 100 / 2000, 0.5) as ratios")
+    far = spark.range(12).selectExpr("0 as quality", "array(0.05D, 0.9D) as ratios")
+    forest, threshold = fit_forest(rows.union(far))
+    held = forest.path_lengths(np.array([[0.52, 0.5], [0.05, 0.9]]))
+    assert held[1] < threshold < held[0]
+    more = spark.range(3_000).selectExpr("1 as quality", "array(0.05D, 0.9D) as ratios")
+    forest, threshold = fit_forest(rows.union(far).union(more))
+    assert forest.path_lengths(np.array([[0.05, 0.9]]))[0] > held[1] + 1 and threshold < held[0]
+
+
 def test_mixture_meets_its_targets(spark):
     # Made-up documents of two plain domains, three to one.
     rows = [(i, ("red green blue " if i % 4 else "one two three ") * 20) for i in range(400)]
