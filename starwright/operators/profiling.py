@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import last_part
 from starwright.functions.money import line_amount, money, pct, ratio
-from starwright.functions.text import strip_ws
+from starwright.functions.text import strip_ws, text_digest
+from starwright.operators.cleaning import string_columns
 from starwright.operators.dimensions import first_non_null_per_key
 from starwright.operators.keys import number_rows
 from starwright.operators.measures import attach_total
@@ -190,9 +191,16 @@ def row_copies(df: DataFrame, cols: tuple[str, ...] = SALES_FIELDS) -> DataFrame
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def counted_copies(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Like :func:`row_copies`, but texts not in ``keep`` are compared by their digest and left out."""
+    texts = [c for c in SALES_FIELDS if c in string_columns(df) and c not in keep]
+    rest = [c for c in SALES_FIELDS if c not in texts]
+    return df.groupBy(*rest, text_digest(texts).alias("__texts")).agg(F.count(F.lit(1)).alias("copies")).drop("__texts")
+
+
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """(total_rows, distinct_rows, duplicate_rows, duplicate_pct) over the delivered fields."""
-    return (row_copies(df).agg(F.sum("copies").cast("long").alias("total_rows"),
+    return (counted_copies(df).agg(F.sum("copies").cast("long").alias("total_rows"),
                                F.count(F.lit(1)).alias("distinct_rows"))
             .withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows"))
             .withColumn("duplicate_pct", pct(F.col("duplicate_rows"), F.col("total_rows"), 1)))
@@ -200,7 +208,7 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
 
 def multiplicity_histogram(df: DataFrame, n: int = 10) -> DataFrame:
     """(copies, rows): how many distinct rows occur exactly ``copies`` times; the n lowest."""
-    hist = row_copies(df).groupBy("copies").agg(F.count(F.lit(1)).alias("rows"))
+    hist = counted_copies(df).groupBy("copies").agg(F.count(F.lit(1)).alias("rows"))
     return hist.orderBy("copies").limit(n)
 
 
@@ -212,17 +220,23 @@ def top_repeated_rows(df: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select("rank", "copies", *SALES_FIELDS)
 
 
-def dedup_impact(df: DataFrame) -> DataFrame:
-    """(year, revenue_kept, revenue_dedup): revenue per text year with repeats kept and removed.
+def yearly_copies(df: DataFrame) -> DataFrame:
+    """(year, revenue_kept, revenue_dedup, total_rows, distinct_rows) per text year, repeats kept and removed.
 
     One grouping of whole rows gives both: each distinct row's amount times its copies is the kept
     revenue, the amount once is the deduplicated revenue.
     """
-    copies = raw_amount(row_copies(df)).withColumn("year", last_part(strip_ws(F.col("order_date"))))
+    copies = raw_amount(counted_copies(df, ("order_date",))).withColumn("year", last_part(strip_ws(F.col("order_date"))))
     return copies.groupBy("year").agg(
         F.sum((F.col("amount") * F.col("copies").cast("decimal(20,0)")).cast("decimal(28,4)"))
         .cast("decimal(28,4)").alias("revenue_kept"),
-        F.sum("amount").cast("decimal(28,4)").alias("revenue_dedup"))
+        F.sum("amount").cast("decimal(28,4)").alias("revenue_dedup"),
+        F.sum("copies").cast("long").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+
+
+def dedup_impact(df: DataFrame) -> DataFrame:
+    """(year, revenue_kept, revenue_dedup): revenue per text year with repeats kept and removed."""
+    return yearly_copies(df).select("year", "revenue_kept", "revenue_dedup")
 
 
 def dedup_vs_forecast(impact: DataFrame, forecast_feed: DataFrame, year: int = 2023) -> DataFrame:

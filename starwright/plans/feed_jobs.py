@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from starwright.operators import cleaning, profiling
 from starwright.operators.dimensions import customer_first_rows, first_row_per_key
 from starwright.operators.measures import attach_total
-from starwright.operators.quality import side_by_side
 from starwright.plans.report_jobs import FORECAST_CELL_ERROR_SQL, forecast_cell_error
 from starwright.plans.star import CLEAN_FEED_SQL, DerivedStar, money_sql, trim_sql, with_star
 from starwright.schema import BUSINESS, INDIVIDUAL, SALES_FEED_COLUMNS, SALES_FIELDS
+from starwright.session import materialize
 from starwright.sources.feeds import read_table
 
 
@@ -259,9 +259,9 @@ def population_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_verdict(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
     """Keep or remove repeats? Rows, revenue, forecast ratio and cell error for both scenarios."""
     sales, forecast = _sales(spark, tables_dir), _forecast(spark, tables_dir)
-    vs = profiling.dedup_vs_forecast(profiling.dedup_impact(sales), forecast, year)
-    dup = profiling.duplicate_summary(sales)
-    rows = side_by_side(dup.select("total_rows", "distinct_rows"))
+    yearly = materialize(profiling.yearly_copies(sales))
+    vs = profiling.dedup_vs_forecast(yearly, forecast, year)
+    rows = yearly.agg(F.sum("total_rows").alias("total_rows"), F.coalesce(F.sum("distinct_rows"), F.lit(0)).alias("distinct_rows"))
     counts = rows.select(F.lit("keep").alias("scenario"), F.col("total_rows").alias("rows")).unionByName(
         rows.select(F.lit("dedup").alias("scenario"), F.col("distinct_rows").alias("rows")))
     err = forecast_cell_error(spark, tables_dir, year).select("scenario", "mape_percent")

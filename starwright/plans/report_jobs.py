@@ -156,7 +156,8 @@ def forecast_cell_error(spark: SparkSession, tables_dir: str, year: int = 2023)
     cells = star.fact_forecast.where((F.col("Year") == year) & (F.col("ForecastAmount") > 0))
     by = ["Year", "CountryRegion", "Brand"]
     parts = []
-    for scenario, view in (("keep", star), ("dedup", _LinesView(star, star.dedup_lines))):
+    distinct = star.dedup_lines.where(F.year("OrderDate") == year)  # copies agree in their date, so only this year's are compared
+    for scenario, view in (("keep", star), ("dedup", _LinesView(star, distinct))):
         actual = evaluate(view, ["total_sales"], by, Slicers(years=(year,)))
         joined = cells.join(actual, by, "left").withColumn(
             "__err", ratio(F.abs(F.coalesce(F.col("total_sales"), F.lit(0)) - F.col("ForecastAmount")),
