@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators import models
 from starwright.plans.star import DerivedStar
+from starwright.session import materialize
 
 
 def customer_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,9 +15,10 @@ def customer_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     Trained on the customers labelled by the code rule (the customer dimension's type), then used
     to score every customer of the dimension.
     """
-    star = DerivedStar.from_tables(spark, tables_dir)
-    features = models.customer_behaviour(star.clean)
+    star = DerivedStar.from_tables(spark, tables_dir, written=True)
+    features = materialize(models.customer_behaviour(star.clean))  # training and scoring read them many times
     labels = star.dim_customer.select("CustomerKey", "CustomerType")
+    star.discard()
     model = models.train_customer_type_classifier(features, labels)
     return models.score_customer_types(model, features)
 
