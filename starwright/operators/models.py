@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starwright.operators.joins import join_small
 from starwright.operators.measures import Slicers, scoped_lines
 from starwright.schema import BUSINESS, INDIVIDUAL
+from starwright.session import materialize
 
 CUSTOMER_FEATURES = ["lines", "log_lines", "quantity_per_line", "amount_per_line", "log_amount",
                      "products", "order_days", "lines_per_day", "repeat_share", "top2_quarter_share",
@@ -130,7 +131,7 @@ def forecast_revenue(star, forecast_cells: DataFrame | None = None) -> DataFrame
     'backtest' (the last observed year, predicted by a model trained only on earlier years, beside
     the actual revenue and the delivered forecast when there is one).
     """
-    feats = cell_features(cell_history(star))
+    feats = cell_features(materialize(cell_history(star)))  # training reads the cells many times, the order lines once
     last = feats.agg(F.max("Year")).first()[0]
     assembler = VectorAssembler(inputCols=CELL_FEATURES, outputCol="features")
 

@@ -29,8 +29,10 @@ def sales_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     Columns: kind ('forecast' or 'backtest'), Year, CountryRegion, Brand, predicted_revenue, actual
     (backtest only) and delivered_forecast (when the delivered forecast covers the cell).
     """
-    star = DerivedStar.from_tables(spark, tables_dir)
-    return models.forecast_revenue(star, star.fact_forecast)
+    star = DerivedStar.from_tables(spark, tables_dir, written=True)
+    found = models.forecast_revenue(star, star.fact_forecast)
+    star.discard()
+    return found
 
 
 def account_restock_forecast(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
