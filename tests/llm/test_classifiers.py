@@ -126,7 +126,7 @@ def test_scores_learn_context_from_every_document(spark, monkeypatch):
     texts = {i: "green river stone" if i % 2 else "stone lamp green" for i in range(200)}
     texts |= {held_out[0]: "green river stone lamp", held_out[1]: "river green lamp stone"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    monkeypatch.setattr(language_model, "SAMPLE_DOCUMENTS", 0)
+    monkeypatch.setattr(language_model, "ROUNDS", ())
     scores = {r.doc_id: r.score for r in score_documents(docs, read_rank_file()).collect()}
     assert scores[held_out[0]] > scores[held_out[1]] + 2
     monkeypatch.setattr(language_model, "SHARED_PAIRS", 0)
@@ -134,6 +134,17 @@ def test_scores_learn_context_from_every_document(spark, monkeypatch):
     assert joined == pytest.approx(scores, abs=1e-4)
 
 
+def test_network_learns_from_every_window(spark):
+    # Made-up texts of numbers, each far longer than a few windows.
+    texts = [" ".join(str(n) for n in range(k, 900, 3)) for k in range(3)]
+    docs, ranks = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), read_rank_file()
+    counts = language_model._count_corpus(docs, ranks).cache()
+    ids = counts.where("kind = 1").toPandas()
+    model = language_model.train_model(docs, ranks, ids, counts.where("kind = 2"))
+    moved = (model.weights["embed"] != AttentionModel(len(model.classes), model.classes).weights["embed"]).any(axis=1)
+    assert len(ids) > 200 and moved[ids["key"]].all()
+
+
 def test_probabilities_of_next_subwords_sum_to_one():
     random, ids = np.random.default_rng(1), 40
     model = AttentionModel(ids, np.arange(ids) % CLASSES)
